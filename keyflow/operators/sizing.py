@@ -1,0 +1,36 @@
+"""Broadcast a join side only after its size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookup tables (dictionaries, allow-lists, Bloom filter words) up to this many
+# rows are broadcast; larger ones fall back to a shuffled join, where adaptive
+# execution still handles skewed keys.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def bounded_broadcast(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Return ``side`` with a broadcast hint if it holds at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
+    the side turns out to be large.
+    """
+    if side.isStreaming:
+        return side
+    if side.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(side)
+    return side
+
+
+def pinned(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Fix a static lookup table's content once, e.g. before a stream starts.
+
+    A table of at most ``max_rows`` rows is brought into the plan as literal
+    rows (re-read by no micro-batch); a larger one is persisted instead.
+    """
+    rows = side.limit(max_rows + 1).collect()
+    if len(rows) <= max_rows:
+        return side.sparkSession.createDataFrame(rows, side.schema)
+    return side.persist()
