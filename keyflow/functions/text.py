@@ -14,6 +14,12 @@ from pyspark.sql import functions as F
 # A decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# The same number between optional white space and control characters,
+# captured as group 1; possessive quantifiers keep the match linear.
+_PADDED_DECIMAL = (
+    r"^[\x00-\x20\x7f]*+([+-]?+(?:[0-9]++(?:[.][0-9]*+)?+|[.][0-9]++)(?:[eE][+-]?+[0-9]++)?+)"
+    r"[\x00-\x20\x7f]*+$"
+)
 # White space and ASCII control characters (carriage returns included).
 _BLANK_EDGES = r"^[\x00-\x20\x7f]+|[\x00-\x20\x7f]+$"
 _BLANK_ANY = r"[\x00-\x20\x7f]"
@@ -38,6 +44,10 @@ def is_blank(text: Column) -> Column:
 
 
 def parse_decimal(text: Column) -> Column:
-    """Read a decimal number to the nearest double; null when unreadable."""
-    cleaned = strip_blank(text)
-    return F.when(cleaned.rlike(DECIMAL_PATTERN), cleaned.try_cast("double"))
+    """Read a decimal number to the nearest double; null when unreadable.
+
+    Surrounding white space and control characters are ignored.  One regular
+    expression strips, validates and extracts; an unreadable text extracts as
+    the empty string, which casts to null.
+    """
+    return F.regexp_extract(text, _PADDED_DECIMAL, 1).try_cast("double")

@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.functions.hashing import bloom_bucket, java_string_hash
+from keyflow.functions.hashing import bloom_bucket, java_string_hash_batched
 from keyflow.operators.sizing import bounded_broadcast
 
 KEY = "neigh_key"
@@ -32,7 +32,7 @@ def _word_and_bit(bucket: Column) -> tuple[Column, Column]:
 def bloom_filters(
     allow_lists: DataFrame,
     num_bits: int = NUM_BITS,
-    hash_fn: Callable[[Column], Column] = java_string_hash,
+    hash_fn: Callable[[Column], Column] = java_string_hash_batched,
     key: str = KEY,
     list_col: str = "list_id",
 ) -> DataFrame:
@@ -54,7 +54,7 @@ def bloom_filters(
 def bloom_build(
     allow_lists: DataFrame,
     num_bits: int = NUM_BITS,
-    hash_fn: Callable[[Column], Column] = java_string_hash,
+    hash_fn: Callable[[Column], Column] = java_string_hash_batched,
     key: str = KEY,
 ) -> DataFrame:
     """Single-word filters (``num_bits <= 64``): ``list_id, n_keys, bits``."""
@@ -66,7 +66,7 @@ def bloom_build(
 def with_bucket(
     rows: DataFrame,
     num_bits: int = NUM_BITS,
-    hash_fn: Callable[[Column], Column] = java_string_hash,
+    hash_fn: Callable[[Column], Column] = java_string_hash_batched,
     key: str = KEY,
 ) -> DataFrame:
     """Add the key's ``bucket``."""
@@ -84,7 +84,7 @@ def bloom_tag(
     filters: DataFrame,
     list_id: int,
     num_bits: int = NUM_BITS,
-    hash_fn: Callable[[Column], Column] = java_string_hash,
+    hash_fn: Callable[[Column], Column] = java_string_hash_batched,
     key: str = KEY,
 ) -> DataFrame:
     """Add ``bucket`` and ``verdict`` for one list's filter; keeps every row.
@@ -141,7 +141,7 @@ def tag_keys_for_all_lists(
     key_counts: DataFrame,
     filters: DataFrame,
     num_bits: int = NUM_BITS,
-    hash_fn: Callable[[Column], Column] = java_string_hash,
+    hash_fn: Callable[[Column], Column] = java_string_hash_batched,
     key: str = KEY,
 ) -> DataFrame:
     """Verdict of every list for every row of ``key_counts`` (one row per key).
@@ -197,7 +197,7 @@ def salted_hash(salt: str) -> Callable[[Column], Column]:
 
 def layer_hashes(layers: int) -> list[Callable[[Column], Column]]:
     """Layer 0 is the Java string hash; further layers are salted md5 hashes."""
-    return [java_string_hash] + [salted_hash(f"layer{i}") for i in range(1, layers)]
+    return [java_string_hash_batched] + [salted_hash(f"layer{i}") for i in range(1, layers)]
 
 
 def layered_tag(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.functions.hashing import bloom_bucket, java_string_hash
+from keyflow.functions.hashing import java_string_hash_batched
 from keyflow.operators import membership as ops
 from keyflow.operators import records
 from keyflow.plans import jobs, tables
@@ -31,11 +31,8 @@ def _key_counts(spark: SparkSession, folder: str) -> DataFrame:
 def hash_bucket(spark: SparkSession, folder: str) -> DataFrame:
     """Java string hash and 60-bit bucket of every distinct streamed key."""
     keys = _keyed(spark, folder).select("neigh_key").distinct()
-    return keys.select(
-        "neigh_key",
-        java_string_hash(F.col("neigh_key")).alias("hash"),
-        bloom_bucket(F.col("neigh_key")).alias("bucket"),
-    )
+    hashed = keys.select("neigh_key", java_string_hash_batched(F.col("neigh_key")).alias("hash"))
+    return hashed.withColumn("bucket", F.pmod(F.abs(F.col("hash").cast("bigint")), F.lit(60)).cast("int"))
 
 
 def bloom_build(spark: SparkSession, folder: str) -> DataFrame:

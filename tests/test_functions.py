@@ -113,3 +113,14 @@ def test_listing_fields(spark):
     assert (rows[0]["neigh_key"], rows[0]["listing_id"], rows[0]["price"], rows[0]["label"]) == ("Q1", "7", 285000.0, 82.2)
     assert rows[2]["label"] == 82.2
     assert rows[5]["listing_id"] == ""
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(max_size=30)), min_size=1, max_size=40))
+def test_batched_hash_equals_sql_hash(spark, keys):
+    from keyflow.functions.hashing import java_string_hash_batched
+
+    df = spark.createDataFrame([(k,) for k in keys], "k STRING")
+    rows = df.select(java_string_hash(F.col("k")).alias("a"), java_string_hash_batched(F.col("k")).alias("b")).collect()
+    assert [r["a"] for r in rows] == [r["b"] for r in rows]
+    assert [r["b"] for r in rows] == [None if k is None else java_hash(k) for k in keys]
