@@ -82,7 +82,10 @@ _BATCHED = []
 def java_string_hash_batched(key: Column) -> Column:
     """Signed 32-bit ``String.hashCode`` of ``key`` via the Arrow-batched UDF."""
     if not _BATCHED:
-        _BATCHED.append(pandas_udf(java_hashes, "int"))
+        # The hash is deterministic, but declaring it otherwise stops Catalyst
+        # from copying it into inferred filters pushed below aggregations,
+        # which would hash every message instead of every distinct key.
+        _BATCHED.append(pandas_udf(java_hashes, "int").asNondeterministic())
     return _BATCHED[0](key)
 
 

@@ -198,3 +198,17 @@ def keys_above_support(keyed: DataFrame, support: float, key: str = KEY) -> Data
     return counts.where(F.col("n_events") > F.lit(support) * F.lit(total)).select(
         key, "n_events", (F.col("n_events") / F.lit(total)).alias("share")
     )
+
+
+def summary_accuracy(summary: DataFrame, keyed: DataFrame, key: str = KEY) -> DataFrame:
+    """Each kept key's bounds beside its exact delivery count, and whether they hold."""
+    exact = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("true_count"))
+    kept = summary.select(key, "min_count", "max_count")
+    joined = exact.join(F.broadcast(kept), key, "inner")
+    return joined.select(
+        key,
+        "min_count",
+        "true_count",
+        "max_count",
+        ((F.col("min_count") <= F.col("true_count")) & (F.col("true_count") <= F.col("max_count"))).alias("within_bounds"),
+    )

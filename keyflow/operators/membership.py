@@ -26,7 +26,7 @@ NUM_BITS = 60
 
 
 def _word_and_bit(bucket: Column) -> tuple[Column, Column]:
-    return (bucket / 64).cast("int"), F.pmod(bucket, F.lit(64))
+    return F.shiftright(bucket, 6), F.pmod(bucket, F.lit(64))
 
 
 def bloom_filters(
@@ -41,9 +41,9 @@ def bloom_filters(
     ``n_keys`` counts distinct keys on the list (exact text).  Repeated list
     rows change nothing, because OR-ing a bit twice is idempotent.
     """
-    bucket = bloom_bucket(F.col(key), num_bits, hash_fn)
-    word, bit = _word_and_bit(bucket)
-    keyed = allow_lists.select(list_col, key, word.alias("word"), bit.alias("bit"))
+    bucketed = allow_lists.select(list_col, key, bloom_bucket(F.col(key), num_bits, hash_fn).alias("_bucket"))
+    word, bit = _word_and_bit(F.col("_bucket"))
+    keyed = bucketed.select(list_col, key, word.alias("word"), bit.alias("bit"))
     words = keyed.groupBy(list_col, "word").agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("bit"))).alias("bits")
     )
@@ -155,9 +155,12 @@ def tag_keys_for_all_lists(
     )
     tagged = with_bucket(key_counts, num_bits, hash_fn, key)
     tagged = tagged.withColumn("_word_of", _word_and_bit(F.col("bucket"))[0])
-    joined = tagged.join(bounded_broadcast(words), F.col("_word_of") == F.col("_word"))
-    return joined.withColumn("verdict", _verdict(F.col("_bits"), F.col("bucket"))).drop(
-        "_word_of", "_word", "_bits"
+    # Every list has every word, so each key meets each list exactly once.
+    joined = tagged.join(bounded_broadcast(words), F.col("_word_of") == F.col("_word"), "left")
+    return (
+        joined.where(F.col("list_id").isNotNull())
+        .withColumn("verdict", _verdict(F.col("_bits"), F.col("bucket")))
+        .drop("_word_of", "_word", "_bits")
     )
 
 
@@ -228,3 +231,39 @@ def layered_tag(
         "verdict", F.when(F.col("layers_passed") == layers, "PASS").otherwise("BLOCKED")
     )
     return out.drop(*[f"_v{i}" for i in range(layers)], *[f"_b{i}" for i in range(layers)])
+
+
+def bloom_fill_report(
+    key_counts: DataFrame,
+    filters: DataFrame,
+    allow_lists: DataFrame,
+    num_bits: int = NUM_BITS,
+    key: str = KEY,
+    **kw,
+) -> DataFrame:
+    """Per list: how full its filter is and how often non-members pass.
+
+    ``fill_ratio`` (bits set / bits) is the expected false-positive rate of a
+    one-hash filter; ``observed_fp_rate`` is the share of the streamed keys not
+    on the list that pass it.  Keys are pre-aggregated, so the cost does not
+    grow with the message count beyond the first aggregation.
+    """
+    tagged = tag_keys_for_all_lists(key_counts, filters, num_bits=num_bits, key=key, **kw)
+    members = allow_lists.select("list_id", key).distinct().withColumn("_member", F.lit(True))
+    others = tagged.join(bounded_broadcast(members), ["list_id", key], "left").where(F.col("_member").isNull())
+    observed = others.groupBy("list_id").agg(
+        F.count(F.lit(1)).alias("n_other_keys"),
+        F.sum(F.when(F.col("verdict") == "PASS", 1).otherwise(0)).cast("bigint").alias("n_false_positive_keys"),
+    )
+    fill = filters.groupBy("list_id").agg(
+        F.max("n_keys").alias("n_keys"), F.sum(F.bit_count("bits")).cast("int").alias("bits_set")
+    )
+    return fill.join(observed, "list_id", "left").select(
+        "list_id",
+        "n_keys",
+        "bits_set",
+        (F.col("bits_set") / F.lit(float(num_bits))).alias("fill_ratio"),
+        F.coalesce("n_other_keys", F.lit(0)).cast("bigint").alias("n_other_keys"),
+        F.coalesce("n_false_positive_keys", F.lit(0)).cast("bigint").alias("n_false_positive_keys"),
+        (F.col("n_false_positive_keys") / F.col("n_other_keys")).alias("observed_fp_rate"),
+    )

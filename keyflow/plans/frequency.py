@@ -106,3 +106,9 @@ def heavy_hitters_per_minute_watermarked(spark: SparkSession, folder: str, delay
             [], "window_start TIMESTAMP, window_end TIMESTAMP, neigh_key STRING, n_events BIGINT, window_events BIGINT"
         )
     return report.drop("batch_id")
+
+
+def heavy_hitters_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """The merged summary's bounds checked against exact counts on the same feed."""
+    keyed = _keyed(spark, folder)
+    return ops.summary_accuracy(ops.heavy_hitters(keyed), keyed)

@@ -87,3 +87,9 @@ def bloom_filter_job(spark: SparkSession, folder: str, list_id: int = 1) -> Data
     )
     run_until_idle(query)
     return spark.read.parquet(f"{work}/sink")
+
+
+def bloom_fill_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per list: filter fill (the expected false-positive rate) against the observed rate."""
+    lists = tables.watch_lists(spark, folder)
+    return ops.bloom_fill_report(_key_counts(spark, folder), ops.bloom_filters(lists), lists)
