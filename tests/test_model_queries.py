@@ -1,4 +1,4 @@
-"""Laws of the forest queries, which have no exact reference result."""
+"""Laws of the forest queries, which have no exact expected result."""
 
 from __future__ import annotations
 

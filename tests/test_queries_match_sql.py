@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns exactly what the SQL returns.
+"""Every query with expected-result SQL returns exactly what the SQL returns.
 
 Each ``keyflow/plans/<name>.sql`` states the result of the query ``<name>``;
 DuckDB runs it over the same Parquet tables.
