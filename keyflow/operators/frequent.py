@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 KEY = "neigh_key"
 K = 5
@@ -33,7 +33,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SUMMARY_SCHEMA = StructType(
     [
-        StructField("shard", IntegerType()),
+        StructField("shard", LongType()),
         StructField("n_events", LongType()),
         StructField("keys", ArrayType(StringType())),
         StructField("counts", ArrayType(LongType())),
@@ -121,16 +121,23 @@ def shard_summaries(
     shard: str = "msg_partition",
     seq: str = "msg_offset",
     k: int = K,
+    split_offsets: int | None = None,
 ) -> DataFrame:
     """Each shard's own k-counter summary after all its messages, in ``seq`` order.
 
     Only the three needed columns are shuffled (by shard) and sorted; the
     Python side streams Arrow batches with O(k) state per shard, so no shard
     is ever held in memory.  Returns ``shard, n_events, keys, counts``.
+
+    A shard is one sequential task.  With ``split_offsets`` every shard is cut
+    into ranges of that many offsets, each summarised in parallel; merging
+    those summaries keeps the same error bounds but no longer reproduces the
+    one-summary-per-partition result exactly.
     """
-    rows = keyed.select(
-        F.col(shard).cast("int").alias("shard"), F.col(seq).alias("seq"), F.col(key).alias("key")
-    )
+    shard_id = F.col(shard).cast("bigint")
+    if split_offsets:
+        shard_id = shard_id * F.lit(1 << 40) + F.floor(F.col(seq) / F.lit(split_offsets)).cast("bigint")
+    rows = keyed.select(shard_id.alias("shard"), F.col(seq).alias("seq"), F.col(key).alias("key"))
     ordered = rows.repartition("shard").sortWithinPartitions("shard", "seq")
     return ordered.mapInPandas(_summaries_of_sorted_partition(k), SUMMARY_SCHEMA)
 
@@ -163,9 +170,16 @@ def merge_summaries(summaries: DataFrame, k: int = K, key: str = KEY) -> DataFra
     )
 
 
-def heavy_hitters(keyed: DataFrame, k: int = K, key: str = KEY, shard: str = "msg_partition", seq: str = "msg_offset") -> DataFrame:
+def heavy_hitters(
+    keyed: DataFrame,
+    k: int = K,
+    key: str = KEY,
+    shard: str = "msg_partition",
+    seq: str = "msg_offset",
+    split_offsets: int | None = None,
+) -> DataFrame:
     """Frequent keys with error bounds: per-shard summaries, then the merge."""
-    return merge_summaries(shard_summaries(keyed, key, shard, seq, k), k, key)
+    return merge_summaries(shard_summaries(keyed, key, shard, seq, k, split_offsets), k, key)
 
 
 def exact_key_counts(keyed: DataFrame, key: str = KEY, message_id: list[str] | None = None) -> DataFrame:

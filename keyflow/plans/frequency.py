@@ -28,7 +28,8 @@ def heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
 
 def shard_summaries(spark: SparkSession, folder: str) -> DataFrame:
     """Each partition's own 5-counter summary and keyed message count."""
-    return ops.shard_summaries(_keyed(spark, folder)).withColumnRenamed("shard", "msg_partition")
+    summaries = ops.shard_summaries(_keyed(spark, folder))
+    return summaries.select(F.col("shard").cast("int").alias("msg_partition"), "n_events", "keys", "counts")
 
 
 def exact_key_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -109,3 +109,18 @@ def test_exact_counts_and_top_keys(spark):
     counts = exact_key_counts(df)
     assert {r[0]: (r[1], r[2]) for r in counts.collect()} == {"a": (3, 2), "b": (2, 2), "c": (1, 1)}
     assert [tuple(r) for r in top_keys(counts, 2).collect()] == [(1, "a", 2), (2, "b", 2)]
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.sampled_from(["x"] * 8 + list("abcdefg")), min_size=1, max_size=120), st.integers(3, 40))
+def test_offset_split_summaries_keep_the_bounds(spark, keys, span):
+    rows = _rows({0: keys})
+    df = spark.createDataFrame(rows, "topic STRING, msg_partition INT, msg_offset BIGINT, neigh_key STRING")
+    merged = {r["neigh_key"]: (r["min_count"], r["max_count"]) for r in heavy_hitters(df, split_offsets=span).collect()}
+    true = Counter(keys)
+    n = len(keys)
+    for key, (lo, hi) in merged.items():
+        assert lo <= true[key] <= hi
+    for key, c in true.items():
+        if c > n / 6:
+            assert key in merged
