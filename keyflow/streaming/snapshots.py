@@ -2,8 +2,9 @@
 
 Each micro-batch writes its snapshot to ``root/batch_id=<n>/attempt=<id>``
 with a fresh attempt id, so a batch that is re-run after a failure never
-overwrites or deletes anything; readers keep one attempt per batch (a re-run
-batch computes the same rows).  Writes go to the shared storage the caller
+overwrites or deletes anything.  A finished attempt is then recorded under
+``root/commits/``; readers take only recorded attempts, one per batch (a
+re-run batch computes the same rows), so a half-written attempt is never read.  Writes go to the shared storage the caller
 names, never to a machine-local folder.
 """
 
@@ -17,9 +18,14 @@ from pyspark.errors import AnalysisException
 
 
 def write_snapshot(rows: DataFrame, root: str, batch_id: int) -> str:
-    """Write ``rows`` as the snapshot of ``batch_id``; returns the folder."""
-    folder = f"{root}/batch_id={int(batch_id)}/attempt=a{uuid.uuid4().hex}"
+    """Write ``rows`` as the snapshot of ``batch_id``, then record it; returns the folder."""
+    attempt = f"a{uuid.uuid4().hex}"
+    folder = f"{root}/batch_id={int(batch_id)}/attempt={attempt}"
     rows.write.mode("errorifexists").parquet(folder)
+    spark = rows.sparkSession
+    spark.createDataFrame([(int(batch_id), attempt)], "batch_id BIGINT, attempt STRING").coalesce(1).write.mode(
+        "errorifexists"
+    ).parquet(f"{root}/commits/{int(batch_id)}-{attempt}")
     return folder
 
 
@@ -27,10 +33,12 @@ def read_snapshots(spark: SparkSession, root: str) -> DataFrame | None:
     """All snapshots with a ``batch_id`` column, one attempt per batch; None if none yet."""
     try:
         raw = spark.read.option("basePath", root).parquet(f"{root}/batch_id=*/attempt=*")
+        commits = spark.read.parquet(f"{root}/commits/*")
     except AnalysisException:
         return None
     first = F.min("attempt").over(Window.partitionBy("batch_id"))
-    return raw.withColumn("_first", first).where(F.col("attempt") == F.col("_first")).drop("_first", "attempt")
+    chosen = commits.withColumn("_first", first).where(F.col("attempt") == F.col("_first")).drop("_first")
+    return raw.join(F.broadcast(chosen), ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def latest_snapshot(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
