@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.functions.hashing import bloom_bucket, java_string_hash_batched
+from keyflow.functions.hashing import bloom_bucket, java_string_hash, java_string_hash_batched
 from keyflow.operators.sizing import bounded_broadcast
 
 KEY = "neigh_key"
@@ -32,14 +32,17 @@ def _word_and_bit(bucket: Column) -> tuple[Column, Column]:
 def bloom_filters(
     allow_lists: DataFrame,
     num_bits: int = NUM_BITS,
-    hash_fn: Callable[[Column], Column] = java_string_hash_batched,
+    hash_fn: Callable[[Column], Column] = java_string_hash,
     key: str = KEY,
     list_col: str = "list_id",
 ) -> DataFrame:
     """Build one filter per list: ``list_id, word, bits, n_keys``.
 
     ``n_keys`` counts distinct keys on the list (exact text).  Repeated list
-    rows change nothing, because OR-ing a bit twice is idempotent.
+    rows change nothing, because OR-ing a bit twice is idempotent.  Allow-lists
+    are small, so the SQL form of the hash is used here (no Python round
+    trip); messages are hashed with the batched form, which gives the same
+    values.
     """
     bucketed = allow_lists.select(list_col, key, bloom_bucket(F.col(key), num_bits, hash_fn).alias("_bucket"))
     word, bit = _word_and_bit(F.col("_bucket"))
@@ -54,7 +57,7 @@ def bloom_filters(
 def bloom_build(
     allow_lists: DataFrame,
     num_bits: int = NUM_BITS,
-    hash_fn: Callable[[Column], Column] = java_string_hash_batched,
+    hash_fn: Callable[[Column], Column] = java_string_hash,
     key: str = KEY,
 ) -> DataFrame:
     """Single-word filters (``num_bits <= 64``): ``list_id, n_keys, bits``."""

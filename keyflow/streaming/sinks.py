@@ -33,6 +33,18 @@ def start_append_sink(
     return writer.start(sink_path)
 
 
+def start_console_sink(stream: DataFrame, num_rows: int = 10, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
+    """Print the first ``num_rows`` rows of every micro-batch (for watching a job)."""
+    return (
+        stream.writeStream.format("console")
+        .outputMode("append")
+        .option("numRows", num_rows)
+        .option("truncate", "false")
+        .trigger(processingTime=trigger)
+        .start()
+    )
+
+
 def run_until_idle(query: StreamingQuery) -> StreamingQuery:
     """Let ``query`` process everything available now, then stop it."""
     try:
