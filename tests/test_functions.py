@@ -124,3 +124,13 @@ def test_batched_hash_equals_sql_hash(spark, keys):
     rows = df.select(java_string_hash(F.col("k")).alias("a"), java_string_hash_batched(F.col("k")).alias("b")).collect()
     assert [r["a"] for r in rows] == [r["b"] for r in rows]
     assert [r["b"] for r in rows] == [None if k is None else java_hash(k) for k in keys]
+
+
+def test_cluster_settings_scale_with_input():
+    from keyflow.plans.settings import cluster_settings
+
+    small = cluster_settings(10 << 20, cores=8)
+    large = cluster_settings(100 << 40, cores=8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 24
+    assert int(large["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
