@@ -226,7 +226,7 @@ def quarantine_job(
     bad.select("topic", "msg_partition", "msg_offset", "msg_value", "reason").write.mode("errorifexists").parquet(
         quarantine_path
     )
-    return usable
+    return usable.select(*FEED_SCHEMA.fieldNames())
 
 
 def committed_dictionary(spark: SparkSession, dictionary_root: str, dictionary: DataFrame) -> str:
