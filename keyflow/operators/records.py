@@ -36,17 +36,30 @@ def with_event_fields(feed: DataFrame, value_col: str = "msg_value") -> DataFram
     )
 
 
-def parse_event_keys(feed: DataFrame, value_col: str = "msg_value") -> DataFrame:
-    """Rows that carry a key, with ``neigh_key`` added; copies are kept."""
-    return feed.withColumn("neigh_key", event_key(F.col(value_col))).where(
-        F.col("neigh_key").isNotNull()
-    )
+def _keep_or_fail(rows: DataFrame, usable: Column, on_error: str, what: str) -> DataFrame:
+    if on_error == "drop":
+        return rows.where(usable)
+    if on_error == "fail":
+        check = F.when(usable, F.lit(True)).otherwise(F.raise_error(F.lit(f"message without {what}")))
+        return rows.where(check)
+    raise ValueError(f"unknown on_error policy: {on_error}")
+
+
+def parse_event_keys(feed: DataFrame, value_col: str = "msg_value", on_error: str = "drop") -> DataFrame:
+    """Rows that carry a key, with ``neigh_key`` added; copies are kept.
+
+    ``on_error='drop'`` leaves keyless messages out; ``'fail'`` raises on the
+    first one.
+    """
+    rows = feed.withColumn("neigh_key", event_key(F.col(value_col)))
+    return _keep_or_fail(rows, F.col("neigh_key").isNotNull(), on_error, "a key")
 
 
-def parse_event_prices(feed: DataFrame, value_col: str = "msg_value") -> DataFrame:
+def parse_event_prices(feed: DataFrame, value_col: str = "msg_value", on_error: str = "drop") -> DataFrame:
     """Rows that carry both a key and a price, with ``neigh_key`` and ``price`` added."""
-    return with_event_fields(feed, value_col).where(
-        F.col("neigh_key").isNotNull() & F.col("price").isNotNull()
+    rows = with_event_fields(feed, value_col)
+    return _keep_or_fail(
+        rows, F.col("neigh_key").isNotNull() & F.col("price").isNotNull(), on_error, "a key and a price"
     )
 
 

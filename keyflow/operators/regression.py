@@ -81,10 +81,19 @@ def split_bucket(listing_id: Column, seed: int = SPLIT_SEED) -> Column:
     return F.pmod(F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint"), F.lit(100))
 
 
-def train_test_split(encoded: DataFrame, train_percent: int = 80, seed: int = SPLIT_SEED, id_col: str = "listing_id") -> DataFrame:
+def train_test_split(
+    encoded: DataFrame, train_percent: int = 80, seed: int = SPLIT_SEED, id_col: str | None = "listing_id"
+) -> DataFrame:
     """Add ``is_train``: a hash of the listing id, so repeats of a listing stay
-    together and the split ignores partitioning and row order."""
-    return encoded.withColumn("is_train", split_bucket(F.col(id_col), seed) < train_percent)
+    together and the split ignores partitioning and row order.
+
+    Rows without an id column (``id_col=None``) fall back to a seeded
+    ``randomSplit``, which is reproducible only for the same partitioning.
+    """
+    if id_col is not None:
+        return encoded.withColumn("is_train", split_bucket(F.col(id_col), seed) < train_percent)
+    train, test = encoded.randomSplit([train_percent, 100 - train_percent], seed)
+    return train.withColumn("is_train", F.lit(True)).unionByName(test.withColumn("is_train", F.lit(False)))
 
 
 def forest_estimator(n_categories: int, **overrides) -> RandomForestRegressor:
