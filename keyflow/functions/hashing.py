@@ -47,33 +47,44 @@ def java_string_hash(key: Column) -> Column:
     return F.when(folded >= _TWO_31, folded - _TWO_32).otherwise(folded).cast("int")
 
 
-def java_hashes(keys: pd.Series) -> pd.Series:
-    """``String.hashCode`` of every string in ``keys`` (nulls stay null), vectorised.
+def _hash_strings(strings: np.ndarray) -> np.ndarray:
+    """``String.hashCode`` of each (non-null) string, as int64.
 
     All strings are encoded to UTF-16 units in one buffer; unit ``i`` of a
     string of length ``L`` contributes ``u * 31^(L-1-i)``.  Sums wrap at 2^64,
     which keeps them exact modulo 2^32.
     """
-    valid = keys.notna().to_numpy()
-    encoded = [x.encode("utf-16-be") for x in keys[valid]]
+    encoded = [x.encode("utf-16-be") for x in strings]
     lengths = np.fromiter((len(b) // 2 for b in encoded), dtype=np.int64, count=len(encoded))
-    hashes = np.zeros(len(encoded), dtype=np.int64)
     total = int(lengths.sum())
-    if total:
-        units = np.frombuffer(b"".join(encoded), dtype=">u2").astype(np.uint64)
-        ends = np.cumsum(lengths)
-        owner = np.repeat(np.arange(len(lengths)), lengths)
-        from_end = np.repeat(ends, lengths) - 1 - np.arange(total)
-        powers = np.ones(int(lengths.max()), dtype=np.uint64)
-        for i in range(1, len(powers)):
-            powers[i] = (powers[i - 1] * np.uint64(31)) & _MASK
-        sums = np.zeros(len(lengths), dtype=np.uint64)
-        np.add.at(sums, owner, units * powers[from_end])
-        unsigned = (sums & _MASK).astype(np.int64)
-        hashes = np.where(unsigned >= _TWO_31, unsigned - _TWO_32, unsigned)
-    out = pd.Series(pd.array([pd.NA] * len(keys), dtype="Int32"), index=keys.index)
-    out[valid] = hashes.astype(np.int32)
-    return out
+    if not total:
+        return np.zeros(len(encoded), dtype=np.int64)
+    units = np.frombuffer(b"".join(encoded), dtype=">u2").astype(np.uint64)
+    ends = np.cumsum(lengths)
+    owner = np.repeat(np.arange(len(lengths)), lengths)
+    from_end = np.repeat(ends, lengths) - 1 - np.arange(total)
+    powers = np.ones(int(lengths.max()), dtype=np.uint64)
+    for i in range(1, len(powers)):
+        powers[i] = (powers[i - 1] * np.uint64(31)) & _MASK
+    sums = np.zeros(len(lengths), dtype=np.uint64)
+    np.add.at(sums, owner, units * powers[from_end])
+    unsigned = (sums & _MASK).astype(np.int64)
+    return np.where(unsigned >= _TWO_31, unsigned - _TWO_32, unsigned)
+
+
+def java_hashes(keys: pd.Series) -> pd.Series:
+    """``String.hashCode`` of every string in ``keys`` (nulls stay null), vectorised.
+
+    Keys repeat heavily within a batch, so each distinct key is hashed once
+    and the results are mapped back by position.
+    """
+    codes, uniques = pd.factorize(keys, use_na_sentinel=True)
+    hashed = _hash_strings(np.asarray(uniques, dtype=object)).astype(np.int32)
+    out = pd.array(np.zeros(len(keys), dtype=np.int32), dtype="Int32")
+    valid = codes >= 0
+    out[valid] = hashed[codes[valid]]
+    out[~valid] = pd.NA
+    return pd.Series(out, index=keys.index)
 
 
 _BATCHED = []
