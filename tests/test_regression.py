@@ -73,3 +73,27 @@ def test_unknown_keys_drop_out_of_scoring(spark):
     model = forest_train(df, keys)
     extra = spark.createDataFrame([(999, "q1", "x", 1.0, 1.0)], df.schema)
     assert forest_score(model, df.unionByName(extra)).count() == 40
+
+
+def test_trees_split_the_key_by_category_sets(spark):
+    df, keys = _rows(spark)
+    model = forest_train(df, keys)
+    text = " ".join(t.toDebugString for t in model.stages[-1].trees)
+    assert "feature 0 in {" in text or "feature 0 not in {" in text
+
+
+def test_libsvm_round_trip_is_exact(spark, scratch):
+    from keyflow.operators.libsvm import libsvm_lines, points_as_arrays, read_libsvm, write_libsvm
+
+    # Made-up encoded rows for the test, with awkward doubles.
+    rows = [(1, "Q1", 0, 285000.5, 82.2), (2, "Q2", 1, 1e9, 38.6), (3, "Q1", 0, 0.1 + 0.2, 248.8), (4, "Q2", 1, 0.0, 40.0)]
+    df = spark.createDataFrame(rows, "line_id BIGINT, neigh_key STRING, code INT, price DOUBLE, label DOUBLE")
+    for r in libsvm_lines(df).collect():
+        label, c, p = r["line"].split(" ")
+        source = rows[r["line_id"] - 1]
+        assert (float(label), int(c.split(":")[1]), float(p.split(":")[1])) == (source[4], source[2], source[3])
+    write_libsvm(df, f"{scratch}/points")
+    back = read_libsvm(spark, f"{scratch}/points", ["Q1", "Q2"])
+    assert slot_is_nominal(back) == 2
+    got = sorted((r["label"], tuple(r["features"])) for r in points_as_arrays(back).collect())
+    assert got == sorted((r[4], (float(r[2]), r[3])) for r in rows)
