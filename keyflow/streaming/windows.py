@@ -18,7 +18,7 @@ UTC midnight, whatever the session time zone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,9 +39,14 @@ def window_key_counts(keyed: DataFrame, duration: str, ts: str = "msg_ts", key:
 
 
 def keys_above_window_share(counts: DataFrame, share: float = SHARE, key: str = KEY) -> DataFrame:
-    """Rows whose count exceeds ``share`` of their window's total (``window_events``)."""
-    per_window = Window.partitionBy("window_start")
-    with_total = counts.withColumn("window_events", F.sum("n_events").over(per_window).cast("bigint"))
+    """Rows whose count exceeds ``share`` of their window's total (``window_events``).
+
+    Totals come from a per-window aggregation joined back (one row per
+    window, small enough for adaptive execution to broadcast), so no window's
+    keys are ever gathered into one task.
+    """
+    totals = counts.groupBy("window_start").agg(F.sum("n_events").cast("bigint").alias("window_events"))
+    with_total = counts.join(totals, "window_start")
     return with_total.where(F.col("n_events") > F.lit(share) * F.col("window_events")).select(
         "window_start", "window_end", key, "n_events", "window_events"
     )
@@ -94,7 +99,13 @@ def start_watermarked_report(
     """Windows emitted once when the watermark closes them; later messages are dropped."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        write_snapshot(keys_above_window_share(batch, share, key), report_root, batch_id)
+        # The closed windows are read twice (counts and totals); keep them
+        # rather than re-running the micro-batch.
+        closed = batch.persist()
+        try:
+            write_snapshot(keys_above_window_share(closed, share, key), report_root, batch_id)
+        finally:
+            closed.unpersist()
 
     counts = window_key_counts(keyed.withWatermark(ts, delay), duration, ts, key)
     return (
