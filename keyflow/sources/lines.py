@@ -49,11 +49,12 @@ def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
     ever funnelled through a single task.
     """
     raw = spark.read.option("lineSep", "\n").text(path)
-    label = (
-        F.col("source_file").cast("string")
-        if "source_file" in raw.columns
-        else F.col("_metadata.file_name")
-    )
+    if "source_file" in raw.columns:
+        # Declare the partition column so a name like "007" is not read as a number.
+        raw = spark.read.schema("value STRING, source_file STRING").option("lineSep", "\n").text(path)
+        label = F.col("source_file")
+    else:
+        label = F.col("_metadata.file_name")
     rows = raw.select(
         label.alias("source_file"),
         F.col("_metadata.file_path").alias("_file"),

@@ -74,3 +74,14 @@ def test_scan_numbers_lines_across_splits(spark, smoke_folder, scratch):
         for i, (_, text) in enumerate(mine, start=1):
             expected.append((name, i, text[:-1] if text.endswith("\r") else text))
     assert got == sorted(expected)
+
+
+def test_scan_keeps_file_names_as_text(spark, scratch):
+    # Made-up lines for the test, in files whose names look like numbers.
+    lines = spark.createDataFrame(
+        [(1, "007", "a,b\r"), (2, "007", ""), (3, "1e3", "x"), (4, "007", "c")],
+        "line_id BIGINT, source_file STRING, line STRING",
+    )
+    write_lines_as_files(lines, f"{scratch}/files")
+    got = sorted(tuple(r) for r in scan_text_lines(spark, f"{scratch}/files").collect())
+    assert got == [("007", 1, "a,b"), ("007", 2, ""), ("007", 3, "c"), ("1e3", 1, "x")]
