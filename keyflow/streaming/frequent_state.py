@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from keyflow.operators.frequent import K, KEY, merge_summaries, update_counters
-from keyflow.streaming.snapshots import latest_snapshot, write_snapshot
+from keyflow.streaming.snapshots import latest_snapshot, snapshot_of, write_snapshot
 
 # Ship this module's code with the functions Spark sends to Python workers.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -88,9 +88,11 @@ def snapshot_writer(spark: SparkSession, snapshot_root: str, k: int = K, key: st
 
     def write(batch: DataFrame, batch_id: int) -> None:
         updates = batch.select("shard", "n_events", "keys", "counts", "version")
-        previous = latest_snapshot(spark, shards_root, before=batch_id)
+        # Spark starts batch n only after batch n-1 committed, and every batch
+        # stores all shards, so batch n-1's snapshot is the state before this one.
+        previous = snapshot_of(spark, shards_root, batch_id - 1) if batch_id > 0 else None
         if previous is not None:
-            updates = updates.unionByName(previous.drop("batch_id"))
+            updates = updates.unionByName(previous)
         newest = F.max("version").over(Window.partitionBy("shard"))
         current = updates.withColumn("_v", newest).where(F.col("version") == F.col("_v")).drop("_v")
         folder = write_snapshot(current, shards_root, batch_id)

@@ -41,6 +41,18 @@ def read_snapshots(spark: SparkSession, root: str) -> DataFrame | None:
     return raw.join(F.broadcast(chosen), ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
+def snapshot_of(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
+    """The recorded snapshot of one batch (reads only that batch's folders), or None."""
+    try:
+        commits = spark.read.parquet(f"{root}/commits/{int(batch_id)}-*").collect()
+    except AnalysisException:
+        return None
+    if not commits:
+        return None
+    attempt = min(r["attempt"] for r in commits)
+    return spark.read.parquet(f"{root}/batch_id={int(batch_id)}/attempt={attempt}")
+
+
 def latest_snapshot(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
     """Rows of the newest snapshot (optionally the newest before batch ``before``)."""
     snaps = read_snapshots(spark, root)
