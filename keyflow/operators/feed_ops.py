@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyflow.operators.sizing import bounded_broadcast
+
 MESSAGE_ID = ["topic", "msg_partition", "msg_offset"]
 # Offsets per chunk for the running-maximum scan; bounds the rows one window
 # task sorts, whatever the size of a partition.
@@ -17,11 +19,27 @@ def dedupe_feed(feed: DataFrame) -> DataFrame:
 
 
 def append_new_messages(feed: DataFrame, existing: DataFrame | None) -> DataFrame:
-    """Deduplicated rows of ``feed`` that ``existing`` does not hold yet."""
+    """Deduplicated rows of ``feed`` that ``existing`` does not hold yet.
+
+    Only existing messages inside the offset span the feed covers in each
+    partition can collide, so only those are compared (one span row per
+    topic partition, broadcast after a size check).  With an ``existing``
+    table partitioned by topic and partition and sorted by offset, the span
+    filter prunes folders and row groups at the scan.
+    """
     fresh = dedupe_feed(feed)
     if existing is None:
         return fresh
-    return fresh.join(existing.select(*MESSAGE_ID), MESSAGE_ID, "left_anti")
+    spans = feed.groupBy("topic", "msg_partition").agg(
+        F.min("msg_offset").alias("_lo"), F.max("msg_offset").alias("_hi")
+    )
+    overlap = (
+        existing.select(*MESSAGE_ID)
+        .join(bounded_broadcast(spans), ["topic", "msg_partition"])
+        .where(F.col("msg_offset").between(F.col("_lo"), F.col("_hi")))
+        .select(*MESSAGE_ID)
+    )
+    return fresh.join(overlap, MESSAGE_ID, "left_anti")
 
 
 def late_messages(feed: DataFrame, chunk: int = OFFSET_CHUNK) -> DataFrame:

@@ -206,6 +206,7 @@ def extend_dictionary_job(spark: SparkSession, dictionary_root: str, lines_path:
 def dedupe_feed_job(spark: SparkSession, source_path: str, target_path: str) -> DataFrame:
     """Append the source's messages that the target lacks, one row per message.
 
+    The target is partitioned by topic and partition and sorted by offset.
     A re-run adds nothing twice.  Returns the target table.
     """
     try:
@@ -214,8 +215,14 @@ def dedupe_feed_job(spark: SparkSession, source_path: str, target_path: str) ->
     except AnalysisException:
         existing = None
     fresh = append_new_messages(read_feed(spark, source_path), existing)
-    fresh.write.mode("append").parquet(target_path)
-    return spark.read.schema(FEED_SCHEMA).parquet(target_path)
+    (
+        fresh.repartition("topic", "msg_partition")
+        .sortWithinPartitions("topic", "msg_partition", "msg_offset")
+        .write.mode("append")
+        .partitionBy("topic", "msg_partition")
+        .parquet(target_path)
+    )
+    return read_feed(spark, target_path)
 
 
 def quarantine_job(

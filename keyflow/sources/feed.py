@@ -36,8 +36,11 @@ MESSAGE_ID = ["topic", "msg_partition", "msg_offset"]
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """Read the feed table (Parquet) with its declared schema."""
-    return spark.read.schema(FEED_SCHEMA).parquet(path)
+    """Read the feed table (Parquet) with its declared schema, in its column order.
+
+    A table partitioned by topic and partition reads the same way.
+    """
+    return spark.read.schema(FEED_SCHEMA).parquet(path).select(*FEED_SCHEMA.fieldNames())
 
 
 def read_feed_stream(

@@ -57,3 +57,16 @@ def test_dictionary_extension_commits_a_new_version(spark, smoke_folder, scratch
     again = jobs.extend_dictionary_job(spark, root, tables.lines_path(smoke_folder))
     assert again.where("is_new").count() == 0
     assert sorted((r[0], r[1]) for r in again.collect()) == sorted((r[0], r[1]) for r in extended.collect())
+
+
+def test_dedupe_job_appends_only_new_messages(spark, odd_folder, scratch):
+    feed = tables.feed(spark, odd_folder)
+    spans = feed.groupBy("msg_partition").agg(((F.min("msg_offset") + F.max("msg_offset")) / 2).alias("mid"))
+    first = feed.join(spans, "msg_partition").where("msg_offset <= mid").select(*feed.columns)
+    first.write.parquet(f"{scratch}/first")
+    target = f"{scratch}/deduped"
+    jobs.dedupe_feed_job(spark, f"{scratch}/first", target)
+    result = jobs.dedupe_feed_job(spark, tables.feed_path(odd_folder), target)
+    ids = ["topic", "msg_partition", "msg_offset"]
+    assert result.count() == result.select(*ids).distinct().count() == feed.select(*ids).distinct().count()
+    assert sorted(map(tuple, result.collect()), key=str) == sorted(map(tuple, feed.distinct().collect()), key=str)
