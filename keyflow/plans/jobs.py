@@ -215,9 +215,10 @@ def dedupe_feed_job(spark: SparkSession, source_path: str, target_path: str) ->
     except AnalysisException:
         existing = None
     fresh = append_new_messages(read_feed(spark, source_path), existing)
+    # The dedupe shuffle already spreads rows by message id, so no partition's
+    # rows are funnelled into one writer; each task writes offset-sorted files.
     (
-        fresh.repartition("topic", "msg_partition")
-        .sortWithinPartitions("topic", "msg_partition", "msg_offset")
+        fresh.sortWithinPartitions("topic", "msg_partition", "msg_offset")
         .write.mode("append")
         .partitionBy("topic", "msg_partition")
         .parquet(target_path)
