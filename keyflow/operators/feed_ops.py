@@ -80,3 +80,35 @@ def late_messages(feed: DataFrame, chunk: int = OFFSET_CHUNK) -> DataFrame:
         "msg_ts",
         (F.unix_micros(prev) - F.unix_micros(F.col("msg_ts"))).alias("lateness_us"),
     )
+
+
+def partition_health(feed: DataFrame, chunk: int = OFFSET_CHUNK) -> DataFrame:
+    """Per topic partition: deliveries, messages, copies, offset span, gaps, lateness.
+
+    ``missing_offsets`` counts offsets inside the partition's span that no
+    message carries (lost or compacted messages).  Lateness comes from
+    :func:`late_messages`.  Every step aggregates per partition, so the
+    output has one row per partition however large the feed is.
+    """
+    per_message = feed.groupBy(*MESSAGE_ID).agg(F.count(F.lit(1)).alias("_copies"))
+    counts = per_message.groupBy("topic", "msg_partition").agg(
+        F.sum("_copies").cast("bigint").alias("n_deliveries"),
+        F.count(F.lit(1)).alias("n_messages"),
+        F.min("msg_offset").alias("first_offset"),
+        F.max("msg_offset").alias("last_offset"),
+    )
+    late = late_messages(feed, chunk).groupBy("topic", "msg_partition").agg(
+        F.count(F.lit(1)).alias("n_late"), F.max("lateness_us").alias("max_lateness_us")
+    )
+    return counts.join(late, ["topic", "msg_partition"], "left").select(
+        "topic",
+        "msg_partition",
+        "n_deliveries",
+        "n_messages",
+        (F.col("n_deliveries") - F.col("n_messages")).alias("n_copies"),
+        "first_offset",
+        "last_offset",
+        (F.col("last_offset") - F.col("first_offset") + 1 - F.col("n_messages")).alias("missing_offsets"),
+        F.coalesce("n_late", F.lit(0)).cast("bigint").alias("n_late"),
+        "max_lateness_us",
+    )

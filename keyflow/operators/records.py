@@ -161,3 +161,22 @@ def split_usable_events(
     usable = tagged.where(F.col("reason").isNull()).drop("reason")
     quarantined = tagged.where(F.col("reason").isNotNull()).drop("code")
     return usable, quarantined
+
+
+def duplicate_lines(lines: DataFrame) -> DataFrame:
+    """Lines whose exact text occurs more than once, with where they occur.
+
+    Headers are left out (repeated headers are expected); blank lines count
+    as text like any other.  Partial aggregation keeps a very common line from
+    landing whole in one task.
+    """
+    return (
+        drop_header(lines)
+        .groupBy("line")
+        .agg(
+            F.count(F.lit(1)).alias("n_copies"),
+            F.count_distinct("source_file").alias("n_files"),
+            F.min("line_id").alias("first_line_id"),
+        )
+        .where(F.col("n_copies") > 1)
+    )

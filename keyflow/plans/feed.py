@@ -19,3 +19,8 @@ def dedupe_feed(spark: SparkSession, folder: str) -> DataFrame:
 def late_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Messages behind an earlier message of their partition, with the lateness."""
     return feed_ops.late_messages(tables.feed(spark, folder))
+
+
+def feed_partition_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Per partition: deliveries, copies, offset gaps and late messages."""
+    return feed_ops.partition_health(tables.feed(spark, folder))

@@ -67,3 +67,8 @@ def stream_sink_append(spark: SparkSession, folder: str) -> DataFrame:
         stream = feed_records(tables.feed_stream(spark, folder))
         run_until_idle(start_append_sink(stream, f"{work}/sink", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/sink")
+
+
+def duplicate_listing_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Training lines repeated verbatim (exported twice), with copy and file counts."""
+    return ops.duplicate_lines(tables.listing_lines(spark, folder))
