@@ -55,6 +55,7 @@ def number_keys(
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    # One offset row per range partition.
     return local.join(F.broadcast(offsets), "_part").select(
         key, (F.col("_offset") + F.col("_rank") + start).cast("int").alias("code")
     )

@@ -218,6 +218,7 @@ def summary_accuracy(summary: DataFrame, keyed: DataFrame, key: str = KEY) -> Da
     """Each kept key's bounds beside its exact delivery count, and whether they hold."""
     exact = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("true_count"))
     kept = summary.select(key, "min_count", "max_count")
+    # The summary holds at most k rows.
     joined = exact.join(F.broadcast(kept), key, "inner")
     return joined.select(
         key,

@@ -38,7 +38,7 @@ def read_snapshots(spark: SparkSession, root: str) -> DataFrame | None:
         return None
     first = F.min("attempt").over(Window.partitionBy("batch_id"))
     chosen = commits.withColumn("_first", first).where(F.col("attempt") == F.col("_first")).drop("_first")
-    return raw.join(F.broadcast(chosen), ["batch_id", "attempt"], "left_semi").drop("attempt")
+    return raw.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def snapshot_of(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
