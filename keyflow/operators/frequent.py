@@ -138,10 +138,22 @@ def shard_summaries(
     if split_offsets:
         shard_id = shard_id * F.lit(1 << 40) + F.floor(F.col(seq) / F.lit(split_offsets)).cast("bigint")
     rows = keyed.select(shard_id.alias("shard"), F.col(seq).alias("seq"), F.col(key).alias("key"))
-    ordered = rows.repartition("shard").sortWithinPartitions("shard", "seq")
+    ordered = rows.repartition(_shard_tasks(keyed), "shard").sortWithinPartitions("shard", "seq")
     return ordered.mapInPandas(_summaries_of_sorted_partition(k), SUMMARY_SCHEMA)
 
 
+def _shard_tasks(df: DataFrame) -> int:
+    """Task count for the per-shard pass.
+
+    An explicit count keeps adaptive execution from coalescing the exchange,
+    which would chain every shard through one task; twice the cores leaves few
+    hash collisions between shards.
+    """
+    spark = df.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, 2 * spark.sparkContext.defaultParallelism)
+
+
 def merge_summaries(summaries: DataFrame, k: int = K, key: str = KEY) -> DataFrame:
     """Merge shard summaries into ``key, min_count, max_count`` (at most k rows).
 
