@@ -11,17 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal number: optional sign, digits with an optional fraction (or a bare
-# fraction), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-# The same number between optional white space and control characters,
-# captured as group 1; possessive quantifiers keep the match linear.
+# A decimal number (optional sign, digits with an optional fraction or a bare
+# fraction, optional exponent) between optional white space and control
+# characters, captured as group 1; possessive quantifiers keep the match linear.
 _PADDED_DECIMAL = (
     r"^[\x00-\x20\x7f]*+([+-]?+(?:[0-9]++(?:[.][0-9]*+)?+|[.][0-9]++)(?:[eE][+-]?+[0-9]++)?+)"
     r"[\x00-\x20\x7f]*+$"
 )
 # White space and ASCII control characters (carriage returns included).
-_BLANK_EDGES = r"^[\x00-\x20\x7f]+|[\x00-\x20\x7f]+$"
 _BLANK_ANY = r"[\x00-\x20\x7f]"
 
 
@@ -33,11 +30,6 @@ def field_list(line: Column, limit: int) -> Column:
     return F.split(F.rtrim(line, F.lit(",")), ",", limit)
 
 
-def strip_blank(text: Column) -> Column:
-    """Remove surrounding white space and control characters."""
-    return F.regexp_replace(text, _BLANK_EDGES, "")
-
-
 def is_blank(text: Column) -> Column:
     """True when nothing but white space and control characters remains."""
     return F.length(F.regexp_replace(text, _BLANK_ANY, "")) == 0
