@@ -70,3 +70,17 @@ def test_dedupe_job_appends_only_new_messages(spark, odd_folder, scratch):
     ids = ["topic", "msg_partition", "msg_offset"]
     assert result.count() == result.select(*ids).distinct().count() == feed.select(*ids).distinct().count()
     assert sorted(map(tuple, result.collect()), key=str) == sorted(map(tuple, feed.distinct().collect()), key=str)
+
+
+def test_command_line_runs_batch_and_stream_jobs(spark, smoke_folder, scratch):
+    from keyflow.plans.cli import main
+
+    assert main(["dictionary", "--lines", tables.lines_path(smoke_folder), "--output", f"{scratch}/d"]) == 0
+    assert dictionary_load(spark, f"{scratch}/d").count() > 0
+    assert main([
+        "bloom-filter", "--list-id", "1", "--allow-lists", tables.watch_lists_path(smoke_folder),
+        "--source", tables.feed_stream_path(smoke_folder), "--sink", f"{scratch}/sink",
+        "--checkpoint", f"{scratch}/ck", "--until-idle",
+    ]) == 0
+    keyed = records.parse_event_keys(tables.feed(spark, smoke_folder)).count()
+    assert spark.read.parquet(f"{scratch}/sink").count() == keyed
