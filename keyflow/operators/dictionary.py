@@ -42,6 +42,8 @@ def number_keys(
     if keys.limit(single_task_max + 1).count() <= single_task_max:
         order = Window.orderBy(key)
         return keys.select(key, (F.row_number().over(order) - 1 + start).cast("int").alias("code"))
+    if keys.sparkSession.sparkContext.getCheckpointDir() is None:
+        raise ValueError("numbering a large key set needs spark.checkpoint.dir on shared storage")
     n_parts = partitions or max(keys.rdd.getNumPartitions(), 2)
     ranged = (
         keys.repartitionByRange(n_parts, key)
