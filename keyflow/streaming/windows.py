@@ -2,11 +2,12 @@
 
 Two forms:
 
-* **Exact, no watermark** - ``groupBy(window, key).count()`` in update mode.
-  Late messages count in their own window however late they arrive, so the
-  state (one counter per window and key) is never dropped.  Each micro-batch
-  stores the counters it changed; the report takes each counter's newest
-  value and compares it with its window's total.
+* **Exact, no watermark** - late messages count in their own window however
+  late they arrive, so no counter may ever be dropped.  Rather than keep
+  every (window, key) counter in the state store forever, each micro-batch
+  appends its own partial counts (one aggregation per batch) to a table,
+  exactly once; the report sums the partials and compares each count with
+  its window's total.  Executors hold no growing state.
 * **Watermarked** - the same counts in append mode behind a watermark: each
   window is emitted once, when the watermark passes its end, and messages
   behind the watermark are dropped.  All keys of a window close together, so
@@ -61,15 +62,14 @@ def start_window_counts(
     ts: str = "msg_ts",
     key: str = KEY,
 ) -> StreamingQuery:
-    """Exact windowed counts; each micro-batch stores the counters it changed."""
+    """Exact windowed counts; each micro-batch appends its partial counts once."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        write_snapshot(batch, counts_root, batch_id)
+        write_snapshot(window_key_counts(batch, duration, ts, key), counts_root, batch_id)
 
     return (
-        window_key_counts(keyed, duration, ts, key)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_path)
+        keyed.select(ts, key)
+        .writeStream.option("checkpointLocation", checkpoint_path)
         .trigger(processingTime=trigger)
         .foreachBatch(store)
         .start()
@@ -77,12 +77,14 @@ def start_window_counts(
 
 
 def window_report(spark: SparkSession, counts_root: str, share: float = SHARE, key: str = KEY) -> DataFrame:
-    """Keys above ``share`` per window from the stored counters (newest value each)."""
+    """Keys above ``share`` per window, from the summed partial counts of all batches."""
     stored = read_snapshots(spark, counts_root)
     if stored is None:
         raise FileNotFoundError(f"no window counts under {counts_root}")
-    newest = stored.groupBy("window_start", "window_end", key).agg(F.max("n_events").alias("n_events"))
-    return keys_above_window_share(newest, share, key)
+    totals = stored.groupBy("window_start", "window_end", key).agg(
+        F.sum("n_events").cast("bigint").alias("n_events")
+    )
+    return keys_above_window_share(totals, share, key)
 
 
 def start_watermarked_report(
