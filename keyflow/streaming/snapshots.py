@@ -54,13 +54,17 @@ def snapshot_of(spark: SparkSession, root: str, batch_id: int) -> DataFrame | No
 
 
 def latest_snapshot(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """Rows of the newest snapshot (optionally the newest before batch ``before``)."""
-    snaps = read_snapshots(spark, root)
-    if snaps is None:
+    """Rows of the newest snapshot (optionally the newest before batch ``before``).
+
+    Only the small commit records are listed; the data of a single batch is read.
+    """
+    try:
+        commits = spark.read.parquet(f"{root}/commits/*")
+    except AnalysisException:
         return None
     if before is not None:
-        snaps = snaps.where(F.col("batch_id") < before)
-    newest = snaps.agg(F.max("batch_id")).first()[0]
+        commits = commits.where(F.col("batch_id") < before)
+    newest = commits.agg(F.max("batch_id")).first()[0]
     if newest is None:
         return None
-    return snaps.where(F.col("batch_id") == newest)
+    return snapshot_of(spark, root, int(newest)).withColumn("batch_id", F.lit(int(newest)))
