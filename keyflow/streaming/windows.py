@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keyflow.streaming.snapshots import read_snapshots, write_snapshot
+from keyflow.streaming.snapshots import latest_snapshot, read_snapshots, write_snapshot
 
 KEY = "neigh_key"
 SHARE = 0.2
@@ -76,15 +76,39 @@ def start_window_counts(
     )
 
 
-def window_report(spark: SparkSession, counts_root: str, share: float = SHARE, key: str = KEY) -> DataFrame:
-    """Keys above ``share`` per window, from the summed partial counts of all batches."""
+def window_counts(spark: SparkSession, counts_root: str, key: str = KEY) -> DataFrame:
+    """Exact (window, key) counts: the newest compaction plus the partials after it."""
+    compacted = latest_snapshot(spark, f"{counts_root}/compacted")
     stored = read_snapshots(spark, counts_root)
     if stored is None:
         raise FileNotFoundError(f"no window counts under {counts_root}")
-    totals = stored.groupBy("window_start", "window_end", key).agg(
-        F.sum("n_events").cast("bigint").alias("n_events")
-    )
-    return keys_above_window_share(totals, share, key)
+    parts = stored.select("batch_id", "window_start", "window_end", key, "n_events")
+    if compacted is not None:
+        through = compacted.select(F.max("through_batch")).first()[0]
+        parts = parts.where(F.col("batch_id") > through).unionByName(
+            compacted.select("batch_id", "window_start", "window_end", key, "n_events")
+        )
+    return parts.groupBy("window_start", "window_end", key).agg(F.sum("n_events").cast("bigint").alias("n_events"))
+
+
+def compact_window_counts(spark: SparkSession, counts_root: str, key: str = KEY) -> int | None:
+    """Sum every stored partial into one committed table; returns the last batch covered.
+
+    Nothing is deleted: later reports read the compaction and only the
+    batches after it, so their cost stops growing with the age of the stream.
+    """
+    stored = read_snapshots(spark, counts_root)
+    if stored is None:
+        return None
+    through = stored.agg(F.max("batch_id")).first()[0]
+    totals = window_counts(spark, counts_root, key).withColumn("through_batch", F.lit(int(through)))
+    write_snapshot(totals, f"{counts_root}/compacted", int(through))
+    return int(through)
+
+
+def window_report(spark: SparkSession, counts_root: str, share: float = SHARE, key: str = KEY) -> DataFrame:
+    """Keys above ``share`` per window, from the exact counts of all batches."""
+    return keys_above_window_share(window_counts(spark, counts_root, key), share, key)
 
 
 def start_watermarked_report(

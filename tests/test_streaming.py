@@ -85,3 +85,29 @@ def test_scan_keeps_file_names_as_text(spark, scratch):
     write_lines_as_files(lines, f"{scratch}/files")
     got = sorted(tuple(r) for r in scan_text_lines(spark, f"{scratch}/files").collect())
     assert got == [("007", 1, "a,b"), ("007", 2, ""), ("007", 3, "c"), ("1e3", 1, "x")]
+
+
+def test_compacted_window_counts_equal_the_partials(spark, smoke_folder, scratch):
+    from keyflow.sources.feed import read_feed_stream
+    from keyflow.streaming import windows
+
+    glob = _stage_parts(spark, smoke_folder, scratch, n=2)
+    counts, ck = f"{scratch}/counts", f"{scratch}/ck"
+
+    def run():
+        keyed = records.parse_event_keys(read_feed_stream(spark, glob))
+        run_until_idle(windows.start_window_counts(keyed, "1 minute", counts, ck))
+
+    def from_partials():
+        parts = read_snapshots(spark, counts)
+        summed = parts.groupBy("window_start", "window_end", "neigh_key").agg(F.sum("n_events").cast("bigint").alias("n_events"))
+        return sorted(tuple(r) for r in windows.keys_above_window_share(summed).collect())
+
+    run()
+    before = sorted(tuple(r) for r in windows.window_report(spark, counts).collect())
+    assert windows.compact_window_counts(spark, counts) == 1
+    assert sorted(tuple(r) for r in windows.window_report(spark, counts).collect()) == before == from_partials()
+    # A redelivered copy of the first part arrives after the compaction.
+    spark.read.parquet(f"{scratch}/src/p0").write.parquet(f"{scratch}/src/p2")
+    run()
+    assert sorted(tuple(r) for r in windows.window_report(spark, counts).collect()) == from_partials()
