@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    BinaryType,
     IntegerType,
     LongType,
     StringType,
@@ -94,6 +95,31 @@ def kafka_records_to_feed(records: DataFrame) -> DataFrame:
     )
 
 
+KAFKA_RECORD_SCHEMA = StructType(
+    [
+        StructField("key", BinaryType()),
+        StructField("value", BinaryType()),
+        StructField("topic", StringType()),
+        StructField("partition", IntegerType()),
+        StructField("offset", LongType()),
+        StructField("timestamp", TimestampType()),
+        StructField("timestampType", IntegerType()),
+    ]
+)
+
+
+def read_kafka_replay(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+    """Stream files of recorded Kafka records (the Kafka source's columns) in the feed shape.
+
+    Lets every streaming job replay a captured topic exactly as it would read
+    the live one.
+    """
+    reader = spark.readStream.schema(KAFKA_RECORD_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return kafka_records_to_feed(reader.parquet(path))
+
+
 def subscribe_topic(
     spark: SparkSession,
     bootstrap_servers: str,

@@ -47,3 +47,31 @@ def test_fail_policy_raises_on_keyless_message(spark):
     assert parse_event_keys(df).count() == 1
     with pytest.raises(Exception, match="without a key"):
         parse_event_keys(df, on_error="fail").collect()
+
+
+def test_kafka_replay_drives_the_tagging_job(spark, smoke_folder, scratch):
+    from keyflow.operators import membership
+    from keyflow.plans import jobs
+    from keyflow.sources.feed import read_kafka_replay
+    from keyflow.streaming.sinks import run_until_idle
+
+    feed = tables.feed(spark, smoke_folder)
+    recorded = feed.select(
+        F.col("msg_key").cast("binary").alias("key"),
+        F.col("msg_value").cast("binary").alias("value"),
+        "topic",
+        F.col("msg_partition").alias("partition"),
+        F.col("msg_offset").alias("offset"),
+        F.col("msg_ts").alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
+    recorded.repartition(3).write.parquet(f"{scratch}/records")
+    query = jobs.bloom_filter_job(
+        spark, 1, tables.watch_lists_path(smoke_folder), "", f"{scratch}/sink", f"{scratch}/ck",
+        source=read_kafka_replay(spark, f"{scratch}/records"),
+    )
+    run_until_idle(query)
+    got = sorted(map(tuple, spark.read.parquet(f"{scratch}/sink").collect()))
+    keyed = parse_event_keys(feed)
+    expected = membership.bloom_tag(keyed, membership.bloom_filters(tables.watch_lists(spark, smoke_folder)), 1)
+    assert got == sorted(map(tuple, expected.select(*jobs.TAG_COLUMNS).collect()))
