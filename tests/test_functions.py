@@ -134,3 +134,36 @@ def test_cluster_settings_scale_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 24
     assert int(large["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def java_split(line: str) -> list[str]:
+    """Java's ``split(",")``: split at every comma, then drop trailing empty fields."""
+    parts = line.split(",")
+    if line and "," not in line:
+        return parts
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts if line else [""]
+
+
+def python_decimal(text):
+    import re
+
+    if text is None:
+        return None
+    cleaned = re.sub(r"^[\x00-\x20\x7f]+|[\x00-\x20\x7f]+$", "", text)
+    if re.fullmatch(r"[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?", cleaned):
+        return float(cleaned)
+    return None
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.text(alphabet="Q1,. e-+\r\t9x\"é", max_size=24), min_size=1, max_size=40))
+def test_event_parsing_equals_java_split(spark, lines):
+    df = spark.createDataFrame([(x,) for x in lines], "v STRING")
+    got = df.select(event_key(F.col("v")).alias("k"), event_price(F.col("v")).alias("p")).collect()
+    for line, row in zip(lines, got):
+        fields = java_split(line)
+        key = fields[1] if len(fields) >= 2 else None
+        price = python_decimal(fields[2]) if len(fields) >= 3 else None
+        assert (row["k"], row["p"]) == (key, price), line
