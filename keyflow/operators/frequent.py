@@ -41,41 +41,43 @@ SUMMARY_SCHEMA = StructType(
 )
 
 
-def apply_run(counters: dict[str, int], key: str, run: int, k: int) -> None:
-    """Apply ``run`` consecutive arrivals of ``key`` to ``counters`` in place.
+def update_counters(counters: dict[str, int], keys: np.ndarray, k: int) -> None:
+    """Feed ``keys`` (in arrival order) to ``counters`` in place.
 
-    Equivalent to ``run`` single updates: a new key facing full counters
+    Keys are factorised to integer codes and cut into runs of equal keys; a
+    run of ``r`` arrivals is applied at once.  A new key facing full counters
     decrements them all until the smallest reach zero, then enters with what
-    is left of its run.
+    is left of its run, exactly as ``r`` single updates would.
     """
-    have = counters.get(key)
-    if have is not None:
-        counters[key] = have + run
-        return
-    if len(counters) < k:
-        counters[key] = run
-        return
-    low = min(counters.values())
-    step = min(run, low)
-    for other in list(counters):
-        left = counters[other] - step
-        if left:
-            counters[other] = left
-        else:
-            del counters[other]
-    if run > low:
-        counters[key] = run - low
-
-
-def update_counters(counters: dict[str, int], keys: np.ndarray, k: int) -> None:
-    """Feed ``keys`` (in arrival order) to ``counters``, one run of equal keys at a time."""
     n = len(keys)
     if n == 0:
         return
-    starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-    ends = np.append(starts[1:], n)
-    for s, e in zip(starts.tolist(), ends.tolist()):
-        apply_run(counters, keys[s], e - s, k)
+    codes, uniques = pd.factorize(keys)
+    names = list(uniques)
+    lookup = {name: i for i, name in enumerate(names)}
+    cnt: dict[int, int] = {}
+    for name, count in counters.items():
+        code = lookup.get(name)
+        if code is None:
+            code = len(names)
+            names.append(name)
+        cnt[code] = count
+    starts = np.concatenate(([0], np.flatnonzero(codes[1:] != codes[:-1]) + 1))
+    lengths = np.diff(np.append(starts, n))
+    for code, run in zip(codes[starts].tolist(), lengths.tolist()):
+        have = cnt.get(code)
+        if have is not None:
+            cnt[code] = have + run
+        elif len(cnt) < k:
+            cnt[code] = run
+        else:
+            low = min(cnt.values())
+            step = min(run, low)
+            cnt = {c: v - step for c, v in cnt.items() if v > step}
+            if run > low:
+                cnt[code] = run - low
+    counters.clear()
+    counters.update({names[c]: v for c, v in cnt.items()})
 
 
 def summary_row(shard, n_events: int, counters: dict[str, int]) -> dict:
