@@ -48,3 +48,19 @@ def test_dictionary_lookup_is_a_broadcast_join(spark, smoke_folder):
 def test_frequent_keys_shuffle_three_columns(spark, smoke_folder):
     schemas = read_schemas(frequency.heavy_hitters(spark, smoke_folder))
     assert schemas == ["struct<msg_partition:int,msg_offset:bigint,msg_value:string>"]
+
+
+def test_line_report_and_coverage_use_broadcast_lookups(spark, smoke_folder):
+    from keyflow.operators import records as record_ops
+    from keyflow.plans import tables
+
+    report = record_ops.validate_listing_lines(tables.listing_lines(spark, smoke_folder), tables.dictionary(spark, smoke_folder))
+    coverage = encoding.dictionary_coverage(spark, smoke_folder)
+    plan = plan_of(report)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan, plan
+    assert "partial_" in plan, plan
+    # Coverage joins the two sides only after each is one row per key; the
+    # dictionary lookups on each side are broadcast anti-joins.
+    plan = plan_of(coverage)
+    assert plan.count("LeftAnti, BuildRight") == 2, plan
+    assert plan.count("partial_count") == 2, plan
