@@ -140,7 +140,7 @@ def write_line_report(spark: SparkSession, lines_path: str, dictionary_path: str
     return spark.read.parquet(report_path)
 
 
-def scoring_stream(
+def score_messages(
     model: PipelineModel, stream: DataFrame, filters: DataFrame | None = None, list_id: int | None = None
 ) -> DataFrame:
     """Usable messages of ``stream`` scored by ``model``; optionally only those
@@ -173,7 +173,7 @@ def prediction_job(
     if allow_list_path is not None:
         filters = frozen_filters(spark, read_watch_lists(spark, allow_list_path))
     stream = source if source is not None else read_feed_stream(spark, source_path)
-    return start_append_sink(scoring_stream(model, stream, filters, list_id), sink_path, checkpoint_path, trigger)
+    return start_append_sink(score_messages(model, stream, filters, list_id), sink_path, checkpoint_path, trigger)
 
 
 def dictionary_job(spark: SparkSession, lines_path: str, output_path: str) -> DataFrame:

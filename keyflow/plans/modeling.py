@@ -124,4 +124,4 @@ def passing_scoring_stream(spark: SparkSession, folder: str, list_id: int = 2) -
 def forest_score_table(spark: SparkSession, folder: str) -> DataFrame:
     """Score the whole feed in one batch with the saved model."""
     model = jobs.load_model(spark, _trained_model(spark, folder))
-    return jobs.scoring_stream(model, read_feed(spark, tables.feed_path(folder)))
+    return jobs.score_messages(model, read_feed(spark, tables.feed_path(folder)))
