@@ -1,9 +1,10 @@
-"""Where jobs keep checkpoints, sinks and snapshots.
+"""Where jobs keep checkpoints, sinks, snapshots and intermediate tables.
 
-Everything goes under the cluster's shared checkpoint folder
-(``spark.checkpoint.dir``), so any executor or a restarted driver can reach
-it.  Only when the session names none (a local run or a test) is a fresh
-temporary folder created and registered as the checkpoint folder.
+Everything goes under the session's checkpoint folder (``spark.checkpoint.dir``
+or ``SparkContext.setCheckpointDir``), which every executor and a restarted
+driver can reach.  A local session without one gets a fresh temporary folder; a
+cluster session without one is an error, because a machine-local folder would
+lose data there.
 """
 
 from __future__ import annotations
@@ -13,20 +14,17 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-_LOCAL_ROOT: dict[str, str] = {}
-
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder (created locally only if unset)."""
-    conf = spark.sparkContext.getConf().get("spark.checkpoint.dir")
-    if conf:
-        return conf.rstrip("/")
-    app = spark.sparkContext.applicationId
-    if app not in _LOCAL_ROOT:
-        root = tempfile.mkdtemp(prefix="keyflow-")
-        spark.sparkContext.setCheckpointDir(root)
-        _LOCAL_ROOT[app] = root
-    return _LOCAL_ROOT[app]
+    """The session's checkpoint folder; created only for a local session that has none."""
+    context = spark.sparkContext
+    chosen = context.getCheckpointDir() or context.getConf().get("spark.checkpoint.dir")
+    if chosen:
+        return chosen.rstrip("/")
+    if not context.master.startswith("local[") and context.master != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="keyflow-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def new_workspace(spark: SparkSession, name: str) -> str:
