@@ -8,8 +8,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm import secret_scan, simhash
+from keyflow.llm import (
+    fingerprint,
+    line_dedup,
+    mixing,
+    packing,
+    quality,
+    secret_scan,
+    simhash,
+    tokens,
+    vectors,
+    wavelet,
+)
 from keyflow.llm.stage import documents
+from keyflow.plans.workspace import new_workspace
 
 
 def secrets(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,3 +33,40 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash and near-duplicate group of every document."""
     groups = simhash.near_duplicate_groups(documents(spark, folder), shingle=4, distance=4)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def packed_sequences(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Every document's pieces and their places in sequences of 1024 tokens."""
+    return packing.pack(documents(spark, folder), tokens.vocabulary(vocabulary, "byte_bpe_50k.json"), size=1024, end_id=2)
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Words taken of every document when sources weigh 5, 2, 1 in turn."""
+    return mixing.mix(documents(spark, folder), weights=(5, 2, 1), most=3)
+
+
+def token_files(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Where each document's tokens lie in the wavelet files, with their checksum as read back."""
+    path = tokens.vocabulary(vocabulary, "word_bpe_49k.json")
+    files = wavelet.write_token_files(documents(spark, folder), new_workspace(spark, "wavelet"), path, end_id=1)
+    return wavelet.read_token_files(files)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from the labels that are not held out."""
+    return quality.score_quality(documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of all embeddings with a cosine of 0.9 or more."""
+    return vectors.near_duplicate_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), threshold=0.9)
+
+
+def fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document, and its likeness to an edited version and to the next document."""
+    return fingerprint.compare_with_edits(documents(spark, folder))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of every document that an earlier one holds already."""
+    return line_dedup.repeated_passages(documents(spark, folder))
