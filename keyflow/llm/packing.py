@@ -111,7 +111,7 @@ def _without_one(counts: Counts, n: int) -> Counts:
     return counts | {n: counts[n] - 1}
 
 
-def plan_sequences(counts: Counts, size: int, effort: int = 3_000) -> list[tuple[int, Counts]]:
+def plan_sequences(counts: Counts, size: int, effort: int = 200) -> list[tuple[int, Counts]]:
     """(times, uses of each length) for every kind of sequence, as few sequences as found.
 
     ``effort`` bounds how many branches are opened after the first full plan.

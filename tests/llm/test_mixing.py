@@ -43,7 +43,7 @@ def test_targets_and_whole_words(spark):
     assert (found.taken <= 3 * found["size"]).all() and (found.taken % found["size"].clip(lower=1) == 0).all()
     again = mixing.mix(df.repartition(5)).toPandas()
     key = ["doc_id", "size", "taken"]
-    assert sorted(found[key].itertuples(index=False), key=str) == sorted(again[key].itertuples(index=False), key=str)
+    assert sorted(map(str, found[key].values)) == sorted(map(str, again[key].values))
     repeated = mixing.mixed_documents(df.where("doc_id != 5"))
     assert repeated.columns == df.columns and repeated.count() > 0
 
