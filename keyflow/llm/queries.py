@@ -16,6 +16,7 @@ from keyflow.llm import (
     quality,
     secret_scan,
     simhash,
+    suffix_dedup,
     tokens,
     vectors,
     wavelet,
@@ -70,3 +71,9 @@ def fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of every document that an earlier one holds already."""
     return line_dedup.repeated_passages(documents(spark, folder))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur elsewhere."""
+    left = suffix_dedup.without_repeats(documents(spark, folder), length=200)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
