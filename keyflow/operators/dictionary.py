@@ -10,13 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyflow.operators.sizing import bounded_broadcast
+from keyflow.plans.workspace import written
 
 KEY = "neigh_key"
-# Up to this many keys are numbered by one sorted window; beyond it the keys
-# are range-partitioned and numbered per partition plus an offset.
-SINGLE_TASK_NUMBERING_MAX = 1_000_000
-NEW_KEY_PATTERN = r"^Q[0-9]+$"
+NEW_KEY_PATTERN = r"^Q[0-9]+\z"
 
 
 def distinct_keys(listings: DataFrame, key: str = KEY) -> DataFrame:
@@ -24,41 +21,21 @@ def distinct_keys(listings: DataFrame, key: str = KEY) -> DataFrame:
     return listings.groupBy(key).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def number_keys(
-    keys: DataFrame,
-    key: str = KEY,
-    start: int = 0,
-    single_task_max: int = SINGLE_TASK_NUMBERING_MAX,
-    partitions: int | None = None,
-) -> DataFrame:
+def number_keys(keys: DataFrame, key: str = KEY, start: int = 0, partitions: int | None = None) -> DataFrame:
     """Number distinct ``keys`` densely from ``start`` in ascending key order.
 
-    Small key sets (the usual case for a categorical feature) use one sorted
-    window.  Large ones are range-partitioned and checkpointed, so partition
-    ids are fixed; each key's code is its rank inside its partition plus the
-    number of keys in earlier partitions.
+    Keys are dealt to sorted ranges and written once, so the ranges are fixed.
+    Each key's code is its rank inside its range plus the keys in earlier ones.
     """
-    keys = keys.select(key)
-    if keys.limit(single_task_max + 1).count() <= single_task_max:
-        order = Window.orderBy(key)
-        return keys.select(key, (F.row_number().over(order) - 1 + start).cast("int").alias("code"))
-    if keys.sparkSession.sparkContext.getCheckpointDir() is None:
-        raise ValueError("numbering a large key set needs spark.checkpoint.dir on shared storage")
-    n_parts = partitions or max(keys.rdd.getNumPartitions(), 2)
-    ranged = (
-        keys.repartitionByRange(n_parts, key)
-        .sortWithinPartitions(key)
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
-    local = ranged.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("_part").orderBy(key)) - 1
+    n_parts = partitions or int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = written(
+        keys.select(key).repartitionByRange(n_parts, key).withColumn("_part", F.spark_partition_id()), "key-ranges"
     )
+    local = ranged.withColumn("_rank", F.row_number().over(Window.partitionBy("_part").orderBy(key)) - 1)
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    # One offset row per range partition.
-    return local.join(F.broadcast(offsets), "_part").select(
+    return local.join(offsets, "_part").select(
         key, (F.col("_offset") + F.col("_rank") + start).cast("int").alias("code")
     )
 
@@ -82,10 +59,11 @@ def dictionary_encode(
 
     ``on_unknown='error'`` (default) fails on the first key missing from the
     dictionary; ``'skip'`` leaves such rows out.  The dictionary side is
-    broadcast when its size allows, so a hot key never lands in one task.
+    broadcast when Spark finds it small enough; otherwise adaptive execution
+    splits a hot key.
     Works on streams as a stateless stream-static join.
     """
-    lookup = bounded_broadcast(dictionary.select(F.col(key).alias("_dict_key"), "code"))
+    lookup = dictionary.select(F.col(key).alias("_dict_key"), "code")
     if on_unknown == "skip":
         joined = rows.join(lookup, rows[key] == lookup["_dict_key"], "inner")
     elif on_unknown == "error":
@@ -113,7 +91,7 @@ def dictionary_extend(
     top = existing.agg(F.max("code")).first()[0]
     start = 0 if top is None else int(top) + 1
     candidates = listings.select(key).where(F.col(key).rlike(pattern)).distinct()
-    fresh = candidates.join(bounded_broadcast(existing.select(key)), key, "left_anti")
+    fresh = candidates.join(existing.select(key), key, "left_anti")
     numbered = number_keys(fresh, key, start=start)
     return existing.withColumn("is_new", F.lit(False)).unionByName(
         numbered.withColumn("is_new", F.lit(True))
@@ -131,7 +109,7 @@ def dictionary_coverage(
     Counts are pre-aggregated per key on each side before the (small) outer
     join, so no raw row is shuffled by key.
     """
-    known = bounded_broadcast(dictionary.select(key))
+    known = dictionary.select(key)
     feed = feed_keys.groupBy(key).agg(F.count(F.lit(1)).alias("feed_messages")).join(known, key, "left_anti")
     lines = listings.groupBy(key).agg(F.count(F.lit(1)).alias("listing_rows")).join(known, key, "left_anti")
     return feed.join(lines, key, "full_outer").select(

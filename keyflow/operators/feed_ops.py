@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyflow.operators.sizing import bounded_broadcast
 
 MESSAGE_ID = ["topic", "msg_partition", "msg_offset"]
 # Offsets per chunk for the running-maximum scan; bounds the rows one window
@@ -35,7 +34,7 @@ def append_new_messages(feed: DataFrame, existing: DataFrame | None) -> DataFram
     )
     overlap = (
         existing.select(*MESSAGE_ID)
-        .join(bounded_broadcast(spans), ["topic", "msg_partition"])
+        .join(spans, ["topic", "msg_partition"])
         .where(F.col("msg_offset").between(F.col("_lo"), F.col("_hi")))
         .select(*MESSAGE_ID)
     )

@@ -53,4 +53,4 @@ def read_libsvm(spark: SparkSession, path: str, labels: list[str]) -> DataFrame:
 
 def points_as_arrays(points: DataFrame) -> DataFrame:
     """``label, features`` with the vector as ``ARRAY<DOUBLE>``."""
-    return points.select("label", vector_to_array("features").alias("features"))
+    return points.select("label", vector_to_array("features").alias("features", metadata=points.schema["features"].metadata))

@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.functions.hashing import bloom_bucket, java_string_hash, java_string_hash_batched
-from keyflow.operators.sizing import bounded_broadcast
 
 KEY = "neigh_key"
 NUM_BITS = 60
@@ -126,7 +125,7 @@ def allow_list_exact(
     """
     passing = bloom_pass_only(rows, filters, list_id, key=key, **kw)
     members = allow_lists.where(F.col("list_id") == list_id).select(key).distinct()
-    return passing.join(bounded_broadcast(members), key, "left_semi")
+    return passing.join(members, key, "left_semi")
 
 
 def dense_filters(filters: DataFrame, num_bits: int = NUM_BITS) -> DataFrame:
@@ -159,7 +158,7 @@ def tag_keys_for_all_lists(
     tagged = with_bucket(key_counts, num_bits, hash_fn, key)
     tagged = tagged.withColumn("_word_of", _word_and_bit(F.col("bucket"))[0])
     # Every list has every word, so each key meets each list exactly once.
-    joined = tagged.join(bounded_broadcast(words), F.col("_word_of") == F.col("_word"), "left")
+    joined = tagged.join(words, F.col("_word_of") == F.col("_word"), "left")
     return (
         joined.where(F.col("list_id").isNotNull())
         .withColumn("verdict", _verdict(F.col("_bits"), F.col("bucket")))
@@ -178,7 +177,7 @@ def bloom_false_positives(
     tagged = tag_keys_for_all_lists(key_counts, filters, key=key, **kw)
     members = allow_lists.select("list_id", key).distinct()
     return tagged.where(F.col("verdict") == "PASS").join(
-        bounded_broadcast(members), ["list_id", key], "left_anti"
+        members, ["list_id", key], "left_anti"
     )
 
 
@@ -253,7 +252,7 @@ def bloom_fill_report(
     """
     tagged = tag_keys_for_all_lists(key_counts, filters, num_bits=num_bits, key=key, **kw)
     members = allow_lists.select("list_id", key).distinct().withColumn("_member", F.lit(True))
-    others = tagged.join(bounded_broadcast(members), ["list_id", key], "left").where(F.col("_member").isNull())
+    others = tagged.join(members, ["list_id", key], "left").where(F.col("_member").isNull())
     observed = others.groupBy("list_id").agg(
         F.count(F.lit(1)).alias("n_other_keys"),
         F.sum(F.when(F.col("verdict") == "PASS", 1).otherwise(0)).cast("bigint").alias("n_false_positive_keys"),

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.functions.text import field_list, is_blank, parse_decimal
-from keyflow.operators.sizing import bounded_broadcast
 
 HEADER_TOKEN = "neigh_id"
 
@@ -112,7 +111,7 @@ def classify_listing_lines(lines: DataFrame, dictionary: DataFrame, key: str = "
     fields = listing_fields(F.col("line"))
     known = dictionary.select(F.col(key).alias("_known_key")).distinct()
     typed = lines.select("line_id", "source_file", "line", fields["ok"].alias("ok"), fields["neigh_key"].alias("_key"))
-    joined = typed.join(bounded_broadcast(known), typed["_key"] == known["_known_key"], "left")
+    joined = typed.join(known, typed["_key"] == known["_known_key"], "left")
     cls = (
         F.when(F.col("line").contains(HEADER_TOKEN), "header")
         .when(is_blank(F.col("line")), "blank")
@@ -146,11 +145,11 @@ def split_usable_events(
 
     The reason is the first that applies: null_value, no_key, bad_price,
     unknown_key.  Usable rows carry ``neigh_key``, ``code`` and ``price``.
-    The dictionary is a broadcast lookup.
+    The dictionary is a lookup table.
     """
     known = dictionary.select(F.col(key).alias("_dict_key"), "code")
     rows = with_event_fields(feed)
-    joined = rows.join(bounded_broadcast(known), rows["neigh_key"] == known["_dict_key"], "left")
+    joined = rows.join(known, rows["neigh_key"] == known["_dict_key"], "left")
     reason = (
         F.when(F.col("msg_value").isNull(), "null_value")
         .when(F.col("neigh_key").isNull(), "no_key")
@@ -166,12 +165,12 @@ def split_usable_events(
 def duplicate_lines(lines: DataFrame) -> DataFrame:
     """Lines whose exact text occurs more than once, with where they occur.
 
-    Headers are left out (repeated headers are expected); blank lines count
-    as text like any other.  Partial aggregation keeps a very common line from
+    Only well-formed lines count, as only they reach the training.  Partial aggregation keeps a very common line from
     landing whole in one task.
     """
     return (
         drop_header(lines)
+        .where(listing_fields(F.col("line"))["ok"])
         .groupBy("line")
         .agg(
             F.count(F.lit(1)).alias("n_copies"),

@@ -62,8 +62,8 @@ def assemble_features(encoded: DataFrame, labels: list[str], key: str = KEY) ->
 
 
 def features_as_array(df: DataFrame, col: str = "features") -> DataFrame:
-    """Replace a vector column by ``ARRAY<DOUBLE>`` (for reports and comparisons)."""
-    return df.withColumn(col, vector_to_array(F.col(col)))
+    """Replace a vector column by ``ARRAY<DOUBLE>`` that keeps its column metadata."""
+    return df.withColumn(col, vector_to_array(F.col(col)).alias(col, metadata=df.schema[col].metadata))
 
 
 def slot_is_nominal(df: DataFrame, slot: int = 0, col: str = "features") -> int | None:

@@ -13,9 +13,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from keyflow.plans import jobs
+from keyflow.sources.feed import subscribe_topic
 from keyflow.streaming.sinks import run_until_idle
 
 
@@ -57,25 +58,36 @@ def _parser() -> argparse.ArgumentParser:
         quarantine.add_argument(name, required=True)
 
     for p in (bloom, hitters, predict):
+        p.add_argument("--topic", help="read this Kafka topic; --source then names its bootstrap servers")
+        p.add_argument("--kafka-option", action="append", default=[], metavar="NAME=VALUE", help="e.g. kafka.security.protocol=SSL")
         p.add_argument("--trigger", default="1 second")
         p.add_argument("--until-idle", action="store_true")
     return parser
 
 
+def live_source(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    """The Kafka topic that the arguments name, or None to follow the files at ``--source``."""
+    if not getattr(args, "topic", None):
+        return None
+    return subscribe_topic(spark, args.source, args.topic, extra=dict(o.split("=", 1) for o in args.kafka_option))
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"keyflow-{args.job}").getOrCreate()
     query = None
+    live = live_source(spark, args)
     if args.job == "bloom-filter":
         query = jobs.bloom_filter_job(
-            spark, args.list_id, args.allow_lists, args.source, args.sink, args.checkpoint, args.trigger
+            spark, args.list_id, args.allow_lists, args.source, args.sink, args.checkpoint, args.trigger,
+            source=live,
         )
     elif args.job == "heavy-hitters":
-        query = jobs.heavy_hitter_job(spark, args.source, args.checkpoint, args.snapshots, args.trigger)
+        query = jobs.heavy_hitter_job(spark, args.source, args.checkpoint, args.snapshots, args.trigger, source=live)
     elif args.job == "predict":
         query = jobs.prediction_job(
             spark, args.model, args.source, args.sink, args.checkpoint, args.trigger,
-            allow_list_path=args.allow_lists, list_id=args.list_id,
+            allow_list_path=args.allow_lists, list_id=args.list_id, source=live,
         )
     elif args.job == "train":
         jobs.train_job(spark, args.lines, args.dictionary, args.model, args.report).show(truncate=False)

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyflow.operators import dictionary as ops
 from keyflow.operators import libsvm, records, regression
-from keyflow.operators.sizing import pinned
 from keyflow.plans import jobs, tables
-from keyflow.plans.workspace import new_workspace
+from keyflow.plans.workspace import new_workspace, written
 from keyflow.sources.dictionary_io import dictionary_load, dictionary_save as save_lines
 from keyflow.streaming.sinks import run_until_idle, start_append_sink
 
@@ -36,7 +35,7 @@ def dictionary_encode(spark: SparkSession, folder: str) -> DataFrame:
 def dictionary_encode_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Streamed messages with their key's code, the dictionary fixed at start."""
     work = new_workspace(spark, "encode-stream")
-    lookup = pinned(tables.dictionary(spark, folder))
+    lookup = written(tables.dictionary(spark, folder), "dictionary")
     prices = records.parse_event_prices(tables.feed_stream(spark, folder))
     encoded = ops.dictionary_encode(prices, lookup, on_unknown="skip").select(
         "topic", "msg_partition", "msg_offset", "neigh_key", "code", "price"

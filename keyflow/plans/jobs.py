@@ -19,9 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 from keyflow.operators import dictionary as dict_ops
 from keyflow.operators import membership, records, regression
 from keyflow.operators.feed_ops import append_new_messages
-from keyflow.operators.sizing import pinned
 from keyflow.plans.tables import read_dictionary_table, read_watch_lists
 from keyflow.plans.versions import commit_version, current_version
+from keyflow.plans.workspace import is_missing_path, written
 from keyflow.sources.dictionary_io import dictionary_save, validate_dictionary
 from keyflow.sources.feed import FEED_SCHEMA, read_feed, read_feed_stream
 from keyflow.sources.lines import read_listing_lines
@@ -39,7 +39,7 @@ def frozen_filters(spark: SparkSession, allow_lists: DataFrame, num_bits: int =
     brought to the driver are bounded by the allow-list table, never by the
     feed; every micro-batch then reuses them without re-reading the lists.
     """
-    return pinned(membership.bloom_filters(allow_lists, num_bits))
+    return written(membership.bloom_filters(allow_lists, num_bits), "filters")
 
 
 def bloom_filter_job(
@@ -212,7 +212,9 @@ def dedupe_feed_job(spark: SparkSession, source_path: str, target_path: str) ->
     try:
         existing = read_feed(spark, target_path)
         existing.limit(1).count()
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         existing = None
     fresh = append_new_messages(read_feed(spark, source_path), existing)
     # The dedupe shuffle already spreads rows by message id, so no partition's

@@ -20,11 +20,12 @@ def cluster_settings(input_bytes: int, cores: int, streaming_state: bool = True)
 
     Shuffle partitions start at the larger of 3 x cores and input /
     PARTITION_BYTES, so every partition fits comfortably in executor memory;
-    adaptive execution then coalesces small ones and splits skewed ones.  For
-    streams the RocksDB state store keeps large, never-expiring state (exact
+    adaptive execution then coalesces small ones and splits skewed ones.  A
+    stream keeps its number of partitions for good, so with ``streaming_state``
+    it follows the cores alone.  For streams the RocksDB state store keeps large, never-expiring state (exact
     windows, frequent-key summaries) off the JVM heap.
     """
-    partitions = max(3 * cores, math.ceil(input_bytes / PARTITION_BYTES))
+    partitions = 3 * cores if streaming_state else max(3 * cores, math.ceil(input_bytes / PARTITION_BYTES))
     conf = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

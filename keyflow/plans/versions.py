@@ -2,7 +2,8 @@
 
 A root folder holds immutable versions ``v<millis>-<id>/`` and a commit
 record per finished version under ``commits/``.  Readers take the newest
-committed version, so a replacement becomes visible at once and completely,
+committed version, which always ranks above the one it replaces, whatever the
+writer's clock says, so a replacement becomes visible at once and completely,
 and a half-written version is never read.  Old versions stay for rollback
 until a retention job outside this library removes them.
 """
@@ -17,10 +18,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from keyflow.plans.workspace import is_missing_path
+
 
 def commit_version(spark: SparkSession, root: str, write: Callable[[str], None]) -> str:
     """Write a new version with ``write(path)``, then commit it; returns its path."""
-    name = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    last = current_version(spark, root)
+    after = int(last.rpartition("/v")[2][:15]) + 1 if last else 0
+    name = f"v{max(after, int(time.time() * 1000)):015d}-{uuid.uuid4().hex[:8]}"
     path = f"{root.rstrip('/')}/{name}"
     write(path)
     spark.createDataFrame([(name,)], "value STRING").coalesce(1).write.mode("errorifexists").text(
@@ -33,7 +38,9 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     """Path of the newest committed version, or None."""
     try:
         names = spark.read.text(f"{root.rstrip('/')}/commits/*")
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return None
     newest = names.agg(F.max("value")).first()[0]
     return None if newest is None else f"{root.rstrip('/')}/{newest}"

@@ -12,7 +12,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -30,3 +31,19 @@ def shared_root(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder for one run of a job."""
     return f"{shared_root(spark)}/keyflow/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder on shared storage and return it as read back.
+
+    What it holds stays fixed, whatever happens to the tables it came from.
+    """
+    spark = df.sparkSession
+    path = new_workspace(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def is_missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed only because nothing is stored there yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"

@@ -32,6 +32,9 @@ FEED_SCHEMA = StructType(
     ]
 )
 
+# Bytes of input that a core reads in one task of a micro-batch.
+SPLIT_BYTES = 128 << 20
+
 # The message identity: copies of one delivery agree on all three.
 MESSAGE_ID = ["topic", "msg_partition", "msg_offset"]
 
@@ -44,17 +47,20 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMA).parquet(path).select(*FEED_SCHEMA.fieldNames())
 
 
+def _one_split_per_core(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism * SPLIT_BYTES
+
+
 def read_feed_stream(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = 1
+    spark: SparkSession, path: str, max_bytes_per_trigger: int | None = None
 ) -> DataFrame:
     """Replay feed files (a folder or a glob) as a stream, oldest file first.
 
-    ``max_files_per_trigger`` bounds each micro-batch, which bounds the memory
-    of the stateful operators downstream.
+    A micro-batch takes files of ``max_bytes_per_trigger`` in total, by default
+    enough to give every core of the session a full file split.
     """
     reader = spark.readStream.schema(FEED_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger or _one_split_per_core(spark))
     return reader.parquet(path)
 
 
@@ -108,15 +114,14 @@ KAFKA_RECORD_SCHEMA = StructType(
 )
 
 
-def read_kafka_replay(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def read_kafka_replay(spark: SparkSession, path: str, max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Stream files of recorded Kafka records (the Kafka source's columns) in the feed shape.
 
     Lets every streaming job replay a captured topic exactly as it would read
     the live one.
     """
     reader = spark.readStream.schema(KAFKA_RECORD_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger or _one_split_per_core(spark))
     return kafka_records_to_feed(reader.parquet(path))
 
 
@@ -126,14 +131,16 @@ def subscribe_topic(
     topic: str,
     starting_offsets: str = "latest",
     max_offsets_per_trigger: int | None = None,
+    extra: dict[str, str] | None = None,
 ) -> DataFrame:
     """Stream one Kafka topic in the feed shape.
 
+    ``extra`` holds further options of the source, such as security settings.
     Needs the ``spark-sql-kafka`` connector on the classpath.
     """
     records = (
         spark.readStream.format("kafka")
-        .options(**kafka_options(bootstrap_servers, topic, starting_offsets, max_offsets_per_trigger))
+        .options(**kafka_options(bootstrap_servers, topic, starting_offsets, max_offsets_per_trigger, extra))
         .load()
     )
     return kafka_records_to_feed(records)

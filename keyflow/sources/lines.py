@@ -60,7 +60,7 @@ def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"),
-        F.regexp_replace("value", "\r$", "").alias("line"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
     in_block = Window.partitionBy("_file", "_block").orderBy("_pos")
     numbered = rows.withColumn("_n", F.row_number().over(in_block))

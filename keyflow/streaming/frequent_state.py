@@ -7,9 +7,9 @@ counts instead of starting over.  State never expires: the summary covers the
 whole stream since the start.
 
 Within a micro-batch Spark does not promise row order, so the shard's rows
-of that batch are sorted by offset before the counter rule runs.  Their
-memory is bounded by the source's per-trigger limit (``maxFilesPerTrigger``
-or ``maxOffsetsPerTrigger``).
+of that batch are sorted by offset before the counter rule runs.  They take
+12 bytes each, and the source's per-trigger limit (``maxBytesPerTrigger`` or
+``maxOffsetsPerTrigger``) bounds their number.
 """
 
 from __future__ import annotations
@@ -20,17 +20,21 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from keyflow.operators.frequent import K, KEY, merge_summaries, update_counters
+from keyflow.plans.workspace import is_missing_path
 from keyflow.streaming.snapshots import latest_snapshot, snapshot_of, write_snapshot
 
 # Ship this module's code with the functions Spark sends to Python workers.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Keys handed to the counter rule at a time.
+CHUNK = 1_000_000
 STATE_SCHEMA = "keys ARRAY<STRING>, counts ARRAY<BIGINT>, n_events BIGINT, version BIGINT"
 OUTPUT_SCHEMA = "shard INT, n_events BIGINT, keys ARRAY<STRING>, counts ARRAY<BIGINT>, version BIGINT"
 
@@ -44,11 +48,19 @@ def _step(k: int):
             n, version = int(n), int(version)
         else:
             counters, n, version = {}, 0, 0
-        parts = [b[["seq", "key"]] for b in batches]
-        rows = pd.concat(parts, ignore_index=True) if parts else pd.DataFrame({"seq": [], "key": []})
-        order = np.argsort(rows["seq"].to_numpy(), kind="stable")
-        update_counters(counters, rows["key"].to_numpy(dtype=object)[order], k)
-        n += len(rows)
+        # Twelve bytes a row: its offset, and the number of its key.
+        numbers: dict[str | None, int] = {}
+        seqs, codes = [np.empty(0, np.int64)], [np.empty(0, np.int32)]
+        for batch in batches:
+            local, names = pd.factorize(batch["key"])
+            places = np.array([numbers.setdefault(x, len(numbers)) for x in names], np.int32)
+            seqs.append(batch["seq"].to_numpy(np.int64))
+            codes.append(places[local])
+        order = np.argsort(np.concatenate(seqs), kind="stable")
+        arrived, names = np.concatenate(codes)[order], np.array([*numbers, None], dtype=object)
+        for at in range(0, len(arrived), CHUNK):
+            update_counters(counters, names[arrived[at : at + CHUNK]], k)
+        n += len(arrived)
         version += 1
         ordered = sorted(counters)
         counts_out = [counters[x] for x in ordered]
@@ -91,6 +103,8 @@ def snapshot_writer(spark: SparkSession, snapshot_root: str, k: int = K, key: st
         # Spark starts batch n only after batch n-1 committed, and every batch
         # stores all shards, so batch n-1's snapshot is the state before this one.
         previous = snapshot_of(spark, shards_root, batch_id - 1) if batch_id > 0 else None
+        if batch_id > 0 and previous is None:
+            raise RuntimeError(f"the snapshot of batch {batch_id - 1} is missing under {shards_root}")
         if previous is not None:
             updates = updates.unionByName(previous)
         newest = F.max("version").over(Window.partitionBy("shard"))
@@ -102,6 +116,15 @@ def snapshot_writer(spark: SparkSession, snapshot_root: str, k: int = K, key: st
     return write
 
 
+def _has_started(spark: SparkSession, checkpoint_path: str) -> bool:
+    try:
+        return not spark.read.text(f"{checkpoint_path}/metadata").isEmpty()
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
+        return False
+
+
 def start_heavy_hitters_stream(
     keyed: DataFrame,
     snapshot_root: str,
@@ -112,6 +135,8 @@ def start_heavy_hitters_stream(
 ) -> StreamingQuery:
     """Run the stateful summary with a snapshot per micro-batch."""
     spark = keyed.sparkSession
+    if latest_snapshot(spark, f"{snapshot_root}/shards") is not None and not _has_started(spark, checkpoint_path):
+        raise ValueError(f"{snapshot_root} holds the snapshots of another query; use a new folder")
     summaries = shard_summaries_stream(keyed, key=key, k=k)
     return (
         summaries.writeStream.outputMode("update")

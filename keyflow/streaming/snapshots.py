@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from keyflow.plans.workspace import is_missing_path
+
 
 def write_snapshot(rows: DataFrame, root: str, batch_id: int) -> str:
     """Write ``rows`` as the snapshot of ``batch_id``, then record it; returns the folder."""
@@ -34,7 +36,9 @@ def read_snapshots(spark: SparkSession, root: str) -> DataFrame | None:
     try:
         raw = spark.read.option("basePath", root).parquet(f"{root}/batch_id=*/attempt=*")
         commits = spark.read.parquet(f"{root}/commits/*")
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return None
     first = F.min("attempt").over(Window.partitionBy("batch_id"))
     chosen = commits.withColumn("_first", first).where(F.col("attempt") == F.col("_first")).drop("_first")
@@ -45,7 +49,9 @@ def snapshot_of(spark: SparkSession, root: str, batch_id: int) -> DataFrame | No
     """The recorded snapshot of one batch (reads only that batch's folders), or None."""
     try:
         commits = spark.read.parquet(f"{root}/commits/{int(batch_id)}-*").collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return None
     if not commits:
         return None
@@ -60,7 +66,9 @@ def latest_snapshot(spark: SparkSession, root: str, before: int | None = None) -
     """
     try:
         commits = spark.read.parquet(f"{root}/commits/*")
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return None
     if before is not None:
         commits = commits.where(F.col("batch_id") < before)

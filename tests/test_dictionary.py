@@ -21,7 +21,7 @@ def test_numbering_is_dense_in_byte_order(spark):
 def test_partitioned_numbering_equals_single_task(spark):
     df = spark.range(5000).selectExpr("concat('Q', cast(id * 7919 % 100003 as string)) AS neigh_key").distinct()
     small = {r[0]: r[1] for r in number_keys(df).collect()}
-    large = {r[0]: r[1] for r in number_keys(df, single_task_max=10, partitions=7).collect()}
+    large = {r[0]: r[1] for r in number_keys(df, partitions=7).collect()}
     assert small == large
     assert sorted(large.values()) == list(range(len(large)))
 

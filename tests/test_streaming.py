@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from keyflow.operators import feed_ops, frequent, membership, records
 from keyflow.plans import jobs, tables
 from keyflow.sources.lines import scan_text_lines, write_lines_as_files
+from keyflow.sources.feed import read_feed_stream
 from keyflow.streaming.frequent_state import latest_merged_summary
 from keyflow.streaming.sinks import run_until_idle
 from keyflow.streaming.snapshots import read_snapshots
@@ -41,7 +42,8 @@ def test_tagging_stream_with_restart_equals_batch(spark, smoke_folder, scratch):
 
 def test_summary_stream_over_several_batches_equals_batch(spark, smoke_folder, scratch):
     glob = _stage_parts(spark, smoke_folder, scratch)
-    run_until_idle(jobs.heavy_hitter_job(spark, glob, f"{scratch}/ck", f"{scratch}/snap"))
+    one_file_each = read_feed_stream(spark, glob, max_bytes_per_trigger=1)
+    run_until_idle(jobs.heavy_hitter_job(spark, glob, f"{scratch}/ck", f"{scratch}/snap", source=one_file_each))
     streamed = sorted(tuple(r) for r in latest_merged_summary(spark, f"{scratch}/snap").collect())
     batch = frequent.heavy_hitters(records.parse_event_keys(tables.feed(spark, smoke_folder)))
     assert streamed == sorted(tuple(r) for r in batch.collect())
@@ -88,14 +90,13 @@ def test_scan_keeps_file_names_as_text(spark, scratch):
 
 
 def test_compacted_window_counts_equal_the_partials(spark, smoke_folder, scratch):
-    from keyflow.sources.feed import read_feed_stream
     from keyflow.streaming import windows
 
     glob = _stage_parts(spark, smoke_folder, scratch, n=2)
     counts, ck = f"{scratch}/counts", f"{scratch}/ck"
 
     def run():
-        keyed = records.parse_event_keys(read_feed_stream(spark, glob))
+        keyed = records.parse_event_keys(read_feed_stream(spark, glob, max_bytes_per_trigger=1))
         run_until_idle(windows.start_window_counts(keyed, "1 minute", counts, ck))
 
     def from_partials():
