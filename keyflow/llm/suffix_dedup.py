@@ -114,33 +114,67 @@ def _surroundings(length: int):
     return run
 
 
+def _common(a: bytes, b: bytes) -> int:
+    """How many first bytes two strings share."""
+    n = min(len(a), len(b))
+    apart = int.from_bytes(a[:n], "big") ^ int.from_bytes(b[:n], "big")
+    return n - (apart.bit_length() + 7) // 8
+
+
+def _shared(strings: list[bytes]) -> tuple[int, list[int]]:
+    """How many first bytes all strings share, and how many each shares with its closest."""
+    order = sorted(range(len(strings)), key=strings.__getitem__)
+    most, last = [0] * len(strings), 0
+    for i, j in zip(order, order[1:]):
+        here = _common(strings[i], strings[j])
+        most[i], last = max(last, here), here
+    most[order[-1]] = last
+    return _common(strings[order[0]], strings[order[-1]]), most
+
+
 def repeated_offsets(members: list[tuple[bytes, bytes]], side: int) -> list[tuple[int, int] | None]:
     """For surroundings of one core: how far before it repeated strings start.
 
     A string that starts ``n`` bytes before the core also takes ``side - n`` bytes
     after it.  Returns the least and greatest n at which a member's string
-    equals another member's, or None.
+    equals another member's, or None.  What all members share counts as part of
+    the core, and bytes that a member shares with no other are left out, so the
+    suffix array holds only what tells members apart.
     """
-    data = b"".join(left + CORE + right + END for left, right in members)
-    owner, before = np.full(len(data) + 1, -1), np.zeros(len(data) + 1, np.int64)
-    at = 0
-    for i, (left, right) in enumerate(members):
-        least = max(0, side - len(right))
-        if least <= len(left):
-            places = slice(at, at + len(left) - least + 1)
-            owner[places] = i
-            before[places] = np.arange(len(left), least - 1, -1)
-        at += len(left) + len(right) + 2
-    low, high = [side + 1] * len(members), [-1] * len(members)
-    last = None
-    for place in suffix_array(data):
-        if owner[place] >= 0 and data.find(END, place, place + side + 1) < 0:
-            if last is not None and data[last : last + side + 1] == data[place : place + side + 1]:
-                for p in (last, place):
-                    i, n = owner[p], int(before[p])
-                    low[i], high[i] = min(low[i], n), max(high[i], n)
-            last = place
-    return [(a, b) if b >= 0 else None for a, b in zip(low, high)]
+    lefts, rights = [left[::-1] for left, _ in members], [right for _, right in members]
+    (all_left, most_left), (all_right, most_right) = _shared(lefts), _shared(rights)
+    parts, owner, before = [], [], []
+    for i, (left, right) in enumerate(zip(lefts, rights)):
+        part = left[all_left : most_left[i]][::-1] + CORE + right[all_right : most_right[i]] + END
+        parts.append(part)
+        owner += [i] * len(part)
+        before += range(most_left[i], most_left[i] - len(part), -1)
+    data = b"".join(parts)
+    found: list[tuple[int, int] | None] = [None] * len(members)
+
+    def repeated(i: int, low: int, high: int) -> None:
+        known = found[i] or (low, high)
+        found[i] = min(known[0], low), max(known[1], high)
+
+    last, last_core = None, None
+    for at in suffix_array(data):
+        i, n = owner[at], before[at]
+        if n < all_left:
+            continue
+        if n == all_left:  # the core: any string that starts in what all members share
+            if last_core is not None:
+                after = all_right + _common(data[last_core + 1 : last_core + 1 + side], data[at + 1 : at + 1 + side].partition(END)[0])
+                if (low := max(0, side - after)) <= all_left:
+                    repeated(i, low, all_left)
+                    repeated(owner[last_core], low, all_left)
+            last_core = at
+        elif side - n <= most_right[i]:
+            size = n - all_left + 1 + max(0, side - n - all_right)
+            if last is not None and data[last : last + size] == data[at : at + size]:
+                repeated(i, n, n)
+                repeated(owner[last], n, n)
+            last = at
+    return found
 
 
 def _compared(side: int):
@@ -184,7 +218,7 @@ def _crowded_answers(rows: DataFrame, side: int) -> DataFrame:
     return each.join(same, ["seed", "n", "a", "b"]).groupBy("seed", "whole").agg(F.min("n").cast("int").alias("low"), F.max("n").cast("int").alias("high"))
 
 
-def repeated_spans(docs: DataFrame, length: int, text: str = "text", crowd: int = 2000) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int, text: str = "text", crowd: int = 20_000) -> DataFrame:
     """(ka, kb, spans) for every text that holds a repeated string of ``length`` bytes.
 
     Cores with more than ``crowd`` different surroundings are answered by counting
@@ -236,7 +270,7 @@ def cut_spans(data: bytes, spans: list[dict], length: int) -> tuple[int, int, by
     return removed, runs, b"".join(kept) + data[at:]
 
 
-def without_repeats(docs: DataFrame, length: int = 200, id: str = "doc_id", text: str = "text", crowd: int = 2000) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = 200, id: str = "doc_id", text: str = "text", crowd: int = 20_000) -> DataFrame:
     """(id, n_bytes, n_removed, n_spans, kept) for every row of ``docs``.
 
     Texts count as UTF-8 bytes.  Every byte covered by a ``length``-byte string

@@ -17,6 +17,18 @@ def test_suffixes_come_out_sorted(data):
     assert suffix_array(data) == sorted(range(len(data)), key=lambda i: data[i:])
 
 
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.tuples(st.text("ab", max_size=6), st.text("ab", max_size=6)), min_size=2, max_size=7, unique=True))
+def test_offsets_equal_comparing_every_string(pairs):
+    side, members = 6, [(a.encode(), b.encode()) for a, b in pairs]
+    string = lambda m, n: (m[0][len(m[0]) - n :], m[1][: side - n]) if n <= len(m[0]) and side - n <= len(m[1]) else None
+    want = []
+    for m in members:
+        hits = [n for n in range(side + 1) if string(m, n) and sum(string(o, n) == string(m, n) for o in members) > 1]
+        want.append((min(hits), max(hits)) if hits else None)
+    assert suffix_dedup.repeated_offsets(members, side) == want
+
+
 def plain_rows(texts, length):
     datas = [(t or "").encode() for t in texts]
     seen = Counter(d[i : i + length] for d in datas for i in range(len(d) - length + 1))
@@ -45,7 +57,7 @@ def made_up_texts(length):
     return texts + [None, "", "x", "a" * 3 * length, "ab" * length, noise(2000), texts[0], texts[0]]
 
 
-@pytest.mark.parametrize(("length", "crowd"), [(40, 2000), (41, 3), (200, 2000)])
+@pytest.mark.parametrize(("length", "crowd"), [(40, 20_000), (41, 3), (200, 20_000)])
 def test_equals_brute_force(spark, length, crowd):
     texts = made_up_texts(length)
     rows = [(i, t, "clash", 0) for i, t in enumerate(texts)]
