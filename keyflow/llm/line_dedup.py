@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
-from zlib import crc32
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -28,7 +27,7 @@ class _Ends(dict):
     """Whether a unit ends after a word; remembers a bounded number of words."""
 
     def __missing__(self, word: str) -> bool:
-        ends = bool(word) and crc32(word.lower().encode("utf-8", "replace")) % 8 == 0
+        ends = bool(word) and xxh3_64_intdigest(word.lower().encode("utf-8", "replace")) % 8 == 0
         if len(self) < 200_000:
             self[word] = ends
         return ends
