@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from keyflow.llm.ranking import ranked_within
 from keyflow.llm.stage import text_of, written
-from keyflow.llm.tokens import WordTokenizer
+from keyflow.llm.tokens import shared_tokenizer
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -47,7 +47,7 @@ def tokenised_pieces(docs: DataFrame, vocabulary: str, size: int, end_id: int, i
 
     @F.pandas_udf(PIECES)
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = WordTokenizer(vocabulary)
+        tokenizer = shared_tokenizer(vocabulary)
         for texts in batches:
             yield pd.Series([cut(tokenizer.encode(t) + end, size) for t in texts], dtype=object)
 

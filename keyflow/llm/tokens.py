@@ -13,6 +13,7 @@ import os
 import re
 import sys
 from struct import pack
+from types import ModuleType
 
 import regex
 from pyspark import cloudpickle
@@ -66,7 +67,7 @@ class _LooseSpace(Exception):
 class WordTokenizer:
     """Encodes texts with a vocabulary file, remembering up to ``remember`` words."""
 
-    def __init__(self, path: str, remember: int = 300_000):
+    def __init__(self, path: str, remember: int = 500_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.spaced = self.tokenizer.normalizer is None
@@ -105,3 +106,15 @@ class WordTokenizer:
             return self.first[words[0]] + b"".join(map(self.later.__getitem__, words[1:]))
         except _LooseSpace:
             return b"".join(map(self._piece, WORD_START.split(text)))
+
+
+def shared_tokenizer(path: str) -> WordTokenizer:
+    """This process's tokenizer for ``path``, with the words it remembers.
+
+    Spark's Python workers outlive their tasks, but load this module anew for
+    each; so tokenizers are kept with the interpreter's modules.
+    """
+    kept = sys.modules.setdefault("_keyflow_tokenizers", ModuleType("_keyflow_tokenizers"))
+    if path not in vars(kept):
+        vars(kept)[path] = WordTokenizer(path)
+    return vars(kept)[path]

@@ -25,13 +25,18 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from keyflow.llm.ordering import with_shard
 from keyflow.llm.stage import text_of, written
-from keyflow.llm.tokens import WordTokenizer
+from keyflow.llm.tokens import shared_tokenizer
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MANIFEST = "shard int, part int, path string, documents long, tokens long"
 
 
+def _narrow(digits: int) -> type:
+    """The smallest type for numbers of so many binary digits."""
+    return np.uint16 if digits <= 16 else np.uint32
+
+
 class BitPlane:
     """Bits with counts of ones before any place, and the place of any one or zero."""
 
@@ -86,7 +91,7 @@ class WaveletMatrix:
     @classmethod
     def of(cls, ids: np.ndarray) -> WaveletMatrix:
         digits = max(1, int(ids.max(initial=0)).bit_length())
-        planes, rest = [], ids
+        planes, rest = [], ids.astype(_narrow(digits))
         for digit in reversed(range(digits)):
             ones = (rest >> digit & 1).astype(bool)
             planes.append(BitPlane.of(ones))
@@ -95,13 +100,14 @@ class WaveletMatrix:
 
     def tokens(self) -> np.ndarray:
         """The whole sequence."""
-        out = np.zeros(self.size, np.uint32)
+        kind = _narrow(len(self.planes))
+        out = np.zeros(self.size, kind)
         for digit, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros))):
             ones, above = plane.bits(), np.empty_like(out)
             above[~ones] = out[:zeros]
-            above[ones] = out[zeros:] | np.uint32(1 << digit)
+            above[ones] = out[zeros:] | kind(1 << digit)
             out = above
-        return out
+        return out.astype(np.uint32)
 
     def access(self, at: np.ndarray) -> np.ndarray:
         """The tokens at the given places."""
@@ -177,7 +183,7 @@ def write_token_files(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, end = WordTokenizer(vocabulary), end_id.to_bytes(4, "little")
+        tokenizer, end = shared_tokenizer(vocabulary), end_id.to_bytes(4, "little")
         shard, part, held, doc_ids, total = None, 0, [], [], 0
 
         def flush() -> pa.RecordBatch:
