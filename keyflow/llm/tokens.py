@@ -27,6 +27,8 @@ BYTE_LEVEL = SUFFIXES + r"| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 WORD_ENDS = SUFFIXES + r"|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 #: Characters whose classes and lower case are the same in every library.
 PLAIN = re.compile("[ -~\n¡-įı-ɏ]*")
+#: Marks that are a part of their own behind letters.
+MARKS = frozenset(".,;:!?")
 WORD_START = re.compile(r"(?<=\S)(?= \S)")
 
 
@@ -65,7 +67,7 @@ class _LooseSpace(Exception):
 
 
 class WordTokenizer:
-    """Encodes texts with a vocabulary file, remembering up to ``remember`` words."""
+    """Encodes texts with a vocabulary file, remembering up to ``remember`` words and twice as many parts of words."""
 
     def __init__(self, path: str, remember: int = 500_000):
         self.tokenizer = Tokenizer.from_file(path)
@@ -75,17 +77,23 @@ class WordTokenizer:
         self.letters = byte_letters()
         self.first = _Words(self._first, 10_000)
         self.later = _Words(self._later, remember)
-        self.parts = _Words(self._merged, remember)
+        self.parts = _Words(self._merged, 2 * remember)
 
     def _merged(self, part: str) -> bytes:
-        spelled = part.encode().decode("latin-1").translate(self.letters)
+        spelled = part if part.isascii() and part.isalpha() else part.encode().decode("latin-1").translate(self.letters)
         return _packed([t.id for t in self.tokenizer.model.tokenize(spelled)])
 
     def _piece(self, piece: str) -> bytes:
         if len(piece) > 200 or not PLAIN.fullmatch(piece):
             return _packed(self.tokenizer.encode(piece, add_special_tokens=False).ids)
-        parts = self.pattern.findall(piece if self.spaced else piece.lower())
-        return self.parts[parts[0]] if len(parts) == 1 else b"".join(map(self.parts.__getitem__, parts))
+        if not self.spaced:
+            piece = piece.lower()
+        letters = piece.removeprefix(" ")
+        if letters.isalpha():
+            return self.parts[piece]
+        if letters[:-1].isalpha() and letters[-1] in MARKS:
+            return self.parts[piece[:-1]] + self.parts[letters[-1]]
+        return b"".join(map(self.parts.__getitem__, self.pattern.findall(piece)))
 
     def _first(self, word: str) -> bytes:
         if self.spaced and word[-1:].isspace():
@@ -101,7 +109,7 @@ class WordTokenizer:
 
     def encode(self, text: str) -> bytes:
         """The text's ids, each as four little-endian bytes."""
-        words = text.split(" ")
+        words = (text if self.spaced else text.replace("\n", " ")).split(" ")
         try:
             return self.first[words[0]] + b"".join(map(self.later.__getitem__, words[1:]))
         except _LooseSpace:

@@ -32,6 +32,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MANIFEST = "shard int, part int, path string, documents long, tokens long"
 
 
+def _blocks(ones: np.ndarray, zeros: int, size: int = 1 << 18) -> Iterator[tuple[slice, np.ndarray, slice]]:
+    """Per block of places: the block, its zeros or ones, and where those lie when all zeros come first."""
+    ends = [0, zeros]
+    for at in range(0, len(ones), size):
+        block = slice(at, at + size)
+        for bit, bits in enumerate((~ones[block], ones[block])):
+            places = np.flatnonzero(bits)
+            ends[bit] += len(places)
+            yield block, places, slice(ends[bit] - len(places), ends[bit])
+
+
 def _narrow(digits: int) -> type:
     """The smallest type for numbers of so many binary digits."""
     return np.uint16 if digits <= 16 else np.uint32
@@ -93,9 +104,12 @@ class WaveletMatrix:
         digits = max(1, int(ids.max(initial=0)).bit_length())
         planes, rest = [], ids.astype(_narrow(digits))
         for digit in reversed(range(digits)):
-            ones = (rest >> digit & 1).astype(bool)
+            ones = rest & rest.dtype.type(1 << digit) != 0
             planes.append(BitPlane.of(ones))
-            rest = np.concatenate([rest[~ones], rest[ones]])
+            sorted_ = np.empty_like(rest)
+            for block, places, to in _blocks(ones, len(ones) - np.count_nonzero(ones)):
+                sorted_[to] = rest[block].take(places)
+            rest = sorted_
         return cls(planes, len(ids))
 
     def tokens(self) -> np.ndarray:
@@ -103,9 +117,10 @@ class WaveletMatrix:
         kind = _narrow(len(self.planes))
         out = np.zeros(self.size, kind)
         for digit, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros))):
-            ones, above = plane.bits(), np.empty_like(out)
-            above[~ones] = out[:zeros]
-            above[ones] = out[zeros:] | kind(1 << digit)
+            out[zeros:] |= kind(1 << digit)
+            above = np.empty_like(out)
+            for block, places, to in _blocks(plane.bits(), zeros):
+                above[block][places] = out[to]
             out = above
         return out.astype(np.uint32)
 
