@@ -1,6 +1,7 @@
 import math
 import os
 import random
+from functools import cache
 from zlib import crc32
 
 import numpy as np
@@ -15,18 +16,19 @@ SCHEMA = "doc_id long, text string, length int, piece string"
 PIECES = ["a", "Hello", "'s", "'LL", " ", "  ", "\n", "\t", "é", "Σ", "İ", "ß", "1", "23", "!?", "\x1c", "\xa0", "中文", "😀", "<|endoftext|>", "_"]
 
 
+@cache
+def tokenizer(name):
+    return tokens.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], name), remember=50)
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.sampled_from(PIECES), max_size=15).map("".join))
 def test_ids_equal_the_library(text):
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
-        path = os.path.join(os.environ["TOKENIZER_DIR"], name)
-        own = CACHE.setdefault(name, tokens.WordTokenizer(path, remember=50))
+        own = tokenizer(name)
         assert np.frombuffer(own.encode(text), "<u4").tolist() == own.tokenizer.encode(text, add_special_tokens=False).ids
 
 
-CACHE: dict = {}
-
-
 def fewest_bins(items, size):
     """The true minimum by trying every partition."""
     best = len(items)
