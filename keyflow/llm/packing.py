@@ -47,7 +47,7 @@ def tokenised_pieces(docs: DataFrame, vocabulary: str, size: int, end_id: int, i
 
     @F.pandas_udf(PIECES)
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = shared_tokenizer(vocabulary)
+        tokenizer = shared_tokenizer(vocabulary, remember=250_000)
         for texts in batches:
             yield pd.Series([cut(tokenizer.encode(t) + end, size) for t in texts], dtype=object)
 

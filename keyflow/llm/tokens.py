@@ -116,13 +116,14 @@ class WordTokenizer:
             return b"".join(map(self._piece, WORD_START.split(text)))
 
 
-def shared_tokenizer(path: str) -> WordTokenizer:
+def shared_tokenizer(path: str, remember: int = 500_000) -> WordTokenizer:
     """This process's tokenizer for ``path``, with the words it remembers.
 
     Spark's Python workers outlive their tasks, but load this module anew for
     each; so tokenizers are kept with the interpreter's modules.
     """
     kept = sys.modules.setdefault("_keyflow_tokenizers", ModuleType("_keyflow_tokenizers"))
-    if path not in vars(kept):
-        vars(kept)[path] = WordTokenizer(path)
-    return vars(kept)[path]
+    name = f"{path}:{remember}"
+    if name not in vars(kept):
+        vars(kept)[name] = WordTokenizer(path, remember)
+    return vars(kept)[name]
