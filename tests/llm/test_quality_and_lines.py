@@ -36,3 +36,22 @@ def test_later_copies_of_a_passage_go(spark):
         assert len(set(gone.split()) & set(passage.split())) >= 50 and set(gone.split()) <= set(passage.split())
         assert found[i].removed_chars == sum(s.end - s.start for s in found[i].spans)
     assert line_dedup.repeated_passages(df.limit(0)).count() == 0
+
+
+def test_every_later_copy_of_a_short_line_goes(spark):
+    texts = ["Read  more\nfirst text", "second text\n read MORE \nand its end", "third text\nread more", "we read more books"]
+    df = spark.createDataFrame([(i, t, "clash", 0) for i, t in enumerate(texts)], SCHEMA)
+    found = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.spans] for r in line_dedup.repeated_passages(df).collect()}
+    assert found == {0: [], 1: ["read MORE"], 2: ["read more"], 3: []}
+
+
+def test_passages_inside_lines_go_from_their_first_to_their_last_word(spark):
+    rng = random.Random(11)
+    noise = lambda n: " ".join(f"w{rng.randrange(10**9)}" for _ in range(n))
+    passages = [noise(n) for n in (19, 25, 50, 60) for _ in range(40)]
+    texts = [f"{noise(20)} {p} {noise(20)}" for p in passages] + [f"{noise(7)}\n{noise(9)} {p} {noise(15)}" for p in passages]
+    df = spark.createDataFrame([(i, t, "clash", 0) for i, t in enumerate(texts)], SCHEMA)
+    for r in line_dedup.repeated_passages(df).collect():
+        gone = [texts[r.doc_id][s.start : s.end] for s in r.spans]
+        assert gone == ([] if r.doc_id < len(passages) else [passages[r.doc_id - len(passages)]])
+        assert r.n_removed == sum(len(g.split()) for g in gone)
