@@ -3,8 +3,9 @@
 Base patterns (assignments, access keys, long hex strings) are always reported.
 Other mixed strings that look random are candidates only: each is counted
 across the corpus by the documents and the owners it appears under.  A
-string found under a single owner looks like that owner's credential and is
-reported; one that several owners share is a copied example and is not.
+string found in a few documents of a single owner looks like that owner's
+credential and is reported; one that several owners share, or that one owner
+repeats in many documents, is a copied example and is not.
 Everything is built from column expressions.
 """
 
@@ -57,6 +58,12 @@ def _random_looking(text: Column) -> Column:
     )
 
 
+def _credential(span: Column) -> Column:
+    """The secret itself, the same however it is assigned; closing dots and padding do not count."""
+    bare = F.when(span["rank"] == 0, F.regexp_extract(span["value"], ASSIGNED, 2)).otherwise(span["value"])
+    return F.regexp_replace(bare, "[.=]+$", "")
+
+
 def _listed(spans: Column) -> Column:
     """kind:start:end of sorted spans, joined by commas."""
     kinds = F.array(*[F.lit(k) for k in KINDS])
@@ -65,14 +72,16 @@ def _listed(spans: Column) -> Column:
     )
 
 
-def scan_secrets(docs: DataFrame, id: str = "doc_id", text: str = "text", owner: str = "source") -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, id: str = "doc_id", text: str = "text", owner: str = "source", most_documents: int = 10
+) -> DataFrame:
     """One row per row of ``docs`` with its secrets.
 
     Columns: the id, n_assign, n_access, n_hex, base_sha256 (digest of the base
     spans' list), spans (all spans as ``kind:start:end``), n_live (spans whose
-    string occurs under one owner only), n_shared (spans whose string several
-    owners have) and found (the spans as structs).  A null owner counts as one
-    owner, and each input row as one document.
+    credential occurs under one owner only, in ``most_documents`` documents or
+    fewer), n_shared (the other spans) and found (the spans as structs).  A null
+    owner counts as one owner, and each input row as one document.
     """
     content = text_of(text)
     scanned = docs.select(
@@ -96,20 +105,21 @@ def scan_secrets(docs: DataFrame, id: str = "doc_id", text: str = "text", owner:
         ),
         "secret-candidates",
     )
-    found = scanned.select("_row", "_owner", F.explode("_all").alias("span")).withColumn("_hash", F.sha2("span.value", 256))
+    found = scanned.select("_row", "_owner", F.explode("_all").alias("span")).withColumn("_hash", F.sha2(_credential(F.col("span")), 256))
     per_owner = found.groupBy("_hash", "_owner", "_row").agg(F.lit(1).alias("one")).groupBy("_hash", "_owner").agg(F.count("one").alias("documents"))
     owners = written(
         per_owner.groupBy(F.col("_hash").alias("_value")).agg(F.count(F.lit(1)).alias("_owners"), F.sum("documents").alias("_documents")),
         "secret-owners",
     )
+    live = (F.col("_owners") == 1) & (F.col("_documents") <= most_documents)
     judged = (
         found.join(owners, F.col("_hash") == F.col("_value"))
-        .where((F.col("span.rank") < 3) | (F.col("_owners") == 1))
+        .where((F.col("span.rank") < 3) | live)
         .groupBy(F.col("_row").alias("_at"))
         .agg(
             F.array_sort(F.collect_list("span")).alias("_found"),
-            F.count_if(F.col("_owners") == 1).alias("_live"),
-            F.count_if(F.col("_owners") > 1).alias("_shared"),
+            F.count_if(live).alias("_live"),
+            F.count_if(~live).alias("_shared"),
         )
     )
     spans = F.coalesce("_found", F.array().cast(SPAN))

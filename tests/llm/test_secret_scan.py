@@ -51,11 +51,24 @@ def test_ownership_separates_examples_from_live_strings(spark):
             (3, f"mine {owned}", "a", "", 0, 0), (None, f"mine {owned}", "a", "", 0, 0), (4, f"token={shared}", None, "", 0, 0)]
     found = secret_scan.scan_secrets(spark.createDataFrame(rows, SCHEMA)).select("doc_id", "spans", "n_live", "n_shared").collect()
     assert sorted(map(tuple, found), key=str) == sorted(
-        [(1, "", 0, 0), (2, "", 0, 0), (3, "mixed:5:32", 1, 0), (3, "mixed:5:32", 1, 0), (None, "mixed:5:32", 1, 0), (4, "assign:0:33", 1, 0)],
+        [(1, "", 0, 0), (2, "", 0, 0), (3, "mixed:5:32", 1, 0), (3, "mixed:5:32", 1, 0), (None, "mixed:5:32", 1, 0), (4, "assign:0:33", 0, 1)],
         key=str,
     )
 
 
+def test_examples_repeated_by_one_owner_are_not_live(spark):
+    example, owned = "Qx7" + "aB3dE5gH" * 3, "Zk9" + "pL2mN4oR" * 3
+    rows = [(i, f"see {example}", "a", "", 0, 0) for i in range(11)] + [(20 + i, f"mine {owned}", "a", "", 0, 0) for i in range(10)]
+    found = secret_scan.scan_secrets(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert all((r.spans, r.n_live) == (("", 0) if r.doc_id < 20 else ("mixed:5:32", 1)) for r in found)
+
+
+def test_one_credential_assigned_in_two_ways_is_shared(spark):
+    rows = [(1, "token=abcdefgh12", "a", "", 0, 0), (2, 'its "secret": "abcdefgh12".', "b", "", 0, 0), (3, "token=mnopqrst34", "a", "", 0, 0)]
+    found = secret_scan.scan_secrets(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: (r.n_assign, r.n_live, r.n_shared) for r in found} == {1: (1, 0, 1), 2: (1, 0, 1), 3: (1, 1, 0)}
+
+
 def test_masking(spark):
     rows = [(1, "é token=abcdefgh1 and " + "ab" * 20 + "!", "a", "", 0, 0), (1, "clean", "a", "", 0, 0), (None, None, None, None, None, None)]
     df = spark.createDataFrame(rows, SCHEMA)
