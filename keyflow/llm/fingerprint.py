@@ -1,16 +1,17 @@
 """Fingerprint texts so that two versions can be compared paragraph by paragraph.
 
-A fingerprint is an invertible Bloom lookup table of paragraph digests.  Two
-tables of one size subtract cell by cell: what both texts share cancels, and the
-rest is recovered by peeling cells that hold a single digest.  When peeling gets
-stuck, it is tried again with larger tables.
+A fingerprint is an invertible Bloom lookup table of paragraph digests, large
+enough to give all of them back.  Two tables subtract cell by cell, the larger
+one folded to the size of the smaller: what both texts share cancels, and the
+rest is recovered by peeling cells that hold a single digest.  Texts too far
+apart for that are compared by the digests that each table gives back.
 """
 
 from __future__ import annotations
 
 import hashlib
 import sys
-from base64 import b64encode
+from base64 import b64decode, b64encode
 from collections import Counter
 from collections.abc import Iterator
 
@@ -28,6 +29,8 @@ from keyflow.llm.stage import text_of
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 HASHES = 3
+#: A stored cell.
+CELL = np.dtype([("count", "<i4"), ("keys", "<u8"), ("checks", "<u8")])
 
 
 def paragraphs(text: str, words: int = 16) -> np.ndarray:
@@ -55,17 +58,43 @@ def _mixed(keys: np.ndarray, seed: int) -> np.ndarray:
 
 
 class Tables:
-    """One lookup table per text (or pair of texts), each with the same number of cells.
+    """One lookup table per text (or pair of texts), each with ``third`` cells for each hash.
 
     A cell holds how many digests fell into it, and the exclusive or of the
     digests and of their checks.  Every digest falls into one cell of each third.
     """
 
-    def __init__(self, tables: int, cells: int):
-        self.third = cells // HASHES
-        self.count = np.zeros(tables * cells, np.int64)
-        self.keys = np.zeros(tables * cells, np.uint64)
-        self.checks = np.zeros(tables * cells, np.uint64)
+    def __init__(self, tables: int, third: int):
+        self.third = third
+        self.count = np.zeros(tables * HASHES * third, np.int64)
+        self.keys = np.zeros(tables * HASHES * third, np.uint64)
+        self.checks = np.zeros(tables * HASHES * third, np.uint64)
+
+    def load(self, prints: list[bytes], sign: int = 1) -> np.ndarray:
+        """Add a stored table to each one, or take it away with sign -1; returns how many digests each stored one holds.
+
+        Larger ones are folded: sizes are powers of two, so a digest's cell in a
+        smaller table is the remainder of its cell in a larger one.
+        """
+        held = np.zeros(len(prints), np.int64)
+        width = HASHES * self.third
+        for i, data in enumerate(prints):
+            cells, own = np.frombuffer(data, CELL), slice(i * width, (i + 1) * width)
+            count, keys, checks = cells["count"], cells["keys"], cells["checks"]
+            if len(cells) > width:
+                folded = (HASHES, -1, self.third)
+                count = count.reshape(folded).sum(axis=1).ravel()
+                keys, checks = (np.bitwise_xor.reduce(c.reshape(folded), axis=1).ravel() for c in (keys, checks))
+            self.count[own] += sign * count
+            self.keys[own] ^= keys
+            self.checks[own] ^= checks
+            held[i] = count[: self.third].sum()
+        return held
+
+    def stored(self) -> bytes:
+        cells = np.empty(len(self.count), CELL)
+        cells["count"], cells["keys"], cells["checks"] = self.count, self.keys, self.checks
+        return cells.tobytes()
 
     def add(self, table: np.ndarray, keys: np.ndarray, sign: np.ndarray | int) -> None:
         """Add digests to their tables, or take them away with sign -1."""
@@ -102,38 +131,65 @@ def _flat(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return owner, np.concatenate([np.empty(0, np.uint64), *sets])
 
 
-def sketches(sets: list[np.ndarray], cells: int = 6) -> list[str]:
-    """A table of ``cells`` cells for each set of digests, as base64 text."""
-    tables = Tables(len(sets), cells)
-    tables.add(*_flat(sets), 1)
-    packed = np.rec.fromarrays([tables.count.astype("<i4"), tables.keys.astype("<u8"), tables.checks.astype("<u4")])
-    width = packed.itemsize * cells
-    data = packed.tobytes()
-    return [b64encode(data[i * width : (i + 1) * width]).decode() for i in range(len(sets))]
+def _by_size(thirds: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    for third in np.unique(thirds).tolist():
+        yield third, np.flatnonzero(thirds == third)
 
 
-def differences(a: list[np.ndarray], b: list[np.ndarray], cells: int = 24) -> np.ndarray:
-    """How many digests are in only one set of each pair, from subtracted tables.
+def sketches(sets: list[np.ndarray]) -> list[str]:
+    """A table for each set of digests, as base64 text.
 
-    Pairs whose tables cannot be peeled are tried again with four times the cells.
+    It is the smallest from 1.3 cells a digest on that gives back the whole set.
     """
-    found = np.zeros(len(a), np.int64)
-    open_ = np.arange(len(a))
-    while len(open_):
-        tables = Tables(len(open_), cells)
-        tables.add(*_flat([a[i] for i in open_]), 1)
-        tables.add(*_flat([b[i] for i in open_]), -1)
-        owner, _, done = tables.peel(len(open_))
-        found[open_[done]] = np.bincount(owner, minlength=len(open_))[done]
-        open_, cells = open_[~done], cells * 4
-    return found
-
-
-def likeness(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
-    """Shared digests over all digests of each pair, 1 for two empty sets."""
-    total = np.array([len(x) + len(y) for x, y in zip(a, b)], float)
-    apart = differences(a, b)
-    return np.divide(total - apart, total + apart, out=np.ones_like(total), where=total > 0)
+    out = [""] * len(sets)
+    thirds = np.array([1 << max(0, int(np.ceil(np.log2(max(1, len(s)) * 1.3 / HASHES)))) for s in sets], np.int64)
+    while thirds.any():
+        for third, some in _by_size(thirds):
+            if not third:
+                continue
+            tables = Tables(len(some), third)
+            tables.add(*_flat([sets[i] for i in some]), 1)
+            data, width = tables.stored(), HASHES * third * CELL.itemsize
+            done = tables.peel(len(some))[2]
+            for k in np.flatnonzero(done).tolist():
+                out[some[k]] = b64encode(data[k * width : (k + 1) * width]).decode()
+            thirds[some] = np.where(done, 0, 2 * third)
+    return out
+
+
+def _digests(prints: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """All digests that the tables hold, each with the number of its table."""
+    owners, digests = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+    for third, some in _by_size(_thirds(prints)):
+        tables = Tables(len(some), third)
+        tables.load([prints[i] for i in some])
+        owner, keys, _ = tables.peel(len(some))
+        owners.append(some[owner])
+        digests.append(keys)
+    return np.concatenate(owners), np.concatenate(digests)
+
+
+def _thirds(prints: list[bytes]) -> np.ndarray:
+    return np.array([len(p) // (HASHES * CELL.itemsize) for p in prints], np.int64)
+
+
+def likeness(a: list[str], b: list[str]) -> np.ndarray:
+    """Shared digests over all digests of each pair of fingerprints."""
+    left, right = [b64decode(x) for x in a], [b64decode(x) for x in b]
+    total, apart, open_ = np.zeros(len(a), np.int64), np.zeros(len(a), np.int64), []
+    for third, some in _by_size(np.minimum(_thirds(left), _thirds(right))):
+        tables = Tables(len(some), third)
+        total[some] = tables.load([left[i] for i in some]) + tables.load([right[i] for i in some], -1)
+        owner, _, done = tables.peel(len(some))
+        apart[some] = np.bincount(owner, minlength=len(some))
+        open_ += some[~done].tolist()
+    if open_:
+        owners, digests = map(np.concatenate, zip(_digests([left[i] for i in open_]), _digests([right[i] for i in open_])))
+        order = np.lexsort((digests, owners))
+        owners, digests = owners[order], digests[order]
+        twice = (owners[1:] == owners[:-1]) & (digests[1:] == digests[:-1])
+        apart[open_] = total[open_] - 2 * np.bincount(owners[1:][twice], minlength=len(open_))
+    return (total - apart) / (total + apart)
 
 
 def edited(text: str, other: str) -> str:
@@ -183,14 +239,14 @@ def compare_with_edits(docs: DataFrame, id: str = "doc_id", text: str = "text")
                 ids, texts, guests = ids[keep:], texts[keep:], guests[keep:]
 
     def answer(ids: list, texts: list[str]) -> pa.RecordBatch:
-        sets = [paragraphs(t) for t in texts]
+        prints = sketches([paragraphs(t) for t in texts])
         changed = [edited(t, other) for t, other in zip(texts, texts[1:])]
-        changed_sets = [paragraphs(t) for t in changed]
+        changed_prints = sketches([paragraphs(t) for t in changed])
         columns = [
             ids, [len(t) for t in texts[:-1]],
             [hashlib.sha256(t.encode("utf-8", "replace")).hexdigest() for t in changed],
-            sketches(sets[:-1]), sketches(changed_sets),
-            likeness(sets[:-1], changed_sets), likeness(sets[:-1], sets[1:]),
+            prints[:-1], changed_prints,
+            likeness(prints[:-1], changed_prints), likeness(prints[:-1], prints[1:]),
         ]
         return pa.RecordBatch.from_arrays([pa.array(c) if i else pa.array(c, pa.int64()) for i, c in enumerate(columns)], names=schema.names)
 

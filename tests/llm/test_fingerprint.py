@@ -35,6 +35,17 @@ def test_rows_equal_plain_comparison(spark):
     assert len(set(prints.values())) == len(prints)
 
 
+def test_returned_fingerprints_compare_any_two_texts(spark):
+    rng = random.Random(9)
+    lines = [f"line {i}" for i in range(400)]
+    texts = ["\n".join(rng.sample(lines, n)) for n in (1, 2, 3, 5, 8, 30, 31, 100, 399, 400)] + [""]
+    rows = fingerprint.compare_with_edits(spark.createDataFrame([(i, t, 0, "clash") for i, t in enumerate(texts)], SCHEMA)).collect()
+    prints = {r.doc_id: r.fingerprint for r in rows}
+    pairs = [(i, j) for i in prints for j in prints]
+    found = fingerprint.likeness([prints[i] for i, _ in pairs], [prints[j] for _, j in pairs])
+    assert np.allclose(found, [plain_likeness(texts[i], texts[j]) for i, j in pairs])
+
+
 def test_single_row_and_empty_table(spark):
     one = fingerprint.compare_with_edits(spark.createDataFrame([(None, "a b", 0, "")], SCHEMA)).collect()
     assert len(one) == 1 and one[0].near_next == 1.0
