@@ -14,6 +14,7 @@ import sys
 from base64 import b64decode, b64encode
 from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 from xxhash import xxh3_64_intdigest
 
+from keyflow.llm.line_dedup import WordHashes
 from keyflow.llm.ordering import with_shard
 from keyflow.llm.stage import text_of
 
@@ -33,17 +35,32 @@ HASHES = 3
 CELL = np.dtype([("count", "<i4"), ("keys", "<u8"), ("checks", "<u8")])
 
 
-def paragraphs(text: str, words: int = 16) -> np.ndarray:
-    """Digests of the text's lines, long ones in blocks of ``words`` words.
+def _blocks(parts: list[str], words: int, known: WordHashes) -> Iterator[str]:
+    """Blocks of about ``words`` words, at most four times as many.
 
-    The nth copy of a block has a digest of its own, so repeats count.
+    They end behind three words in a row that are picked by their hash, so that
+    blocks line up again after an edit.
     """
+    hashes = np.fromiter(map(known.__getitem__, parts), np.uint64, len(parts))
+    runs = hashes[:-2] + np.uint64(3) * hashes[1:-1] + np.uint64(5) * hashes[2:]
+    ends = np.flatnonzero(runs % np.uint64(words) == 0) + 3
+    for a, b in pairwise(sorted({0, *ends.tolist(), len(parts)})):
+        for at in range(a, b, 4 * words):
+            yield " ".join(parts[at : min(b, at + 4 * words)])
+
+
+def paragraphs(text: str, words: int = 16, known: WordHashes | None = None) -> np.ndarray:
+    """Digests of the text's lines, those of more than ``words`` words in blocks.
+
+    The nth copy of a block has a digest of its own, so repeats count.  ``known``
+    remembers the hashes of words from one text to the next.
+    """
+    known = WordHashes() if known is None else known
     seen: Counter[str] = Counter()
     out = []
     for line in text.split("\n"):
         parts = line.split(" ")
-        for at in range(0, len(parts), words):
-            block = " ".join(parts[at : at + words])
+        for block in [line] if len(parts) <= words else _blocks(parts, words, known):
             out.append(xxh3_64_intdigest(block.encode("utf-8", "replace"), seen[block]))
             seen[block] += 1
     return np.array(out, np.uint64)
@@ -225,6 +242,7 @@ def compare_with_edits(docs: DataFrame, id: str = "doc_id", text: str = "text")
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = WordHashes()
         ids, texts, guests = [], [], []
         for batch in batches:
             for at in range(0, len(batch), 1000):
@@ -234,14 +252,14 @@ def compare_with_edits(docs: DataFrame, id: str = "doc_id", text: str = "text")
                 guests += part["guest"].to_pylist()
                 own = sum(not g for g in guests[:-1])
                 if own:
-                    yield answer(ids[:own], texts[: own + 1])
+                    yield answer(ids[:own], texts[: own + 1], known)
                 keep = own if not guests[own] else max(own, 0)
                 ids, texts, guests = ids[keep:], texts[keep:], guests[keep:]
 
-    def answer(ids: list, texts: list[str]) -> pa.RecordBatch:
-        prints = sketches([paragraphs(t) for t in texts])
+    def answer(ids: list, texts: list[str], known: WordHashes) -> pa.RecordBatch:
+        prints = sketches([paragraphs(t, known=known) for t in texts])
         changed = [edited(t, other) for t, other in zip(texts, texts[1:])]
-        changed_prints = sketches([paragraphs(t) for t in changed])
+        changed_prints = sketches([paragraphs(t, known=known) for t in changed])
         columns = [
             ids, [len(t) for t in texts[:-1]],
             [hashlib.sha256(t.encode("utf-8", "replace")).hexdigest() for t in changed],

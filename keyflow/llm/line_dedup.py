@@ -30,7 +30,7 @@ WORD = re.compile(r"\S+")
 SIDES = "row long, word int, side int, near array<string>, edges array<int>"
 
 
-class _Hashes(dict):
+class WordHashes(dict):
     """Hashes of words; remembers a bounded number of them."""
 
     def __missing__(self, word: str) -> int:
@@ -67,7 +67,7 @@ def seeds(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     return places, runs[places]
 
 
-def units(text: str, known: _Hashes, size: int) -> tuple[np.ndarray, np.ndarray]:
+def units(text: str, known: WordHashes, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Rows of (first word, end word, start, end), and their digests.
 
     The first row stands for the whole text, then come its lines, then its
@@ -123,7 +123,7 @@ def repeated_passages(
     schema = StructType([texts.schema["id"], StructField("row", LongType()), *numbers, StructField("digest", LongType())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Hashes()
+        known = WordHashes()
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)

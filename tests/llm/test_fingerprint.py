@@ -46,6 +46,13 @@ def test_returned_fingerprints_compare_any_two_texts(spark):
     assert np.allclose(found, [plain_likeness(texts[i], texts[j]) for i, j in pairs])
 
 
+def test_a_word_added_early_in_a_long_line_changes_little():
+    rng = random.Random(10)
+    for words in ([f"w{i}" for i in range(5000)], ["same"]):
+        line = rng.choices(words, k=8000)
+        assert plain_likeness(" ".join(line), " ".join([*line[:3], "new", *line[3:]])) > 0.9
+
+
 def test_single_row_and_empty_table(spark):
     one = fingerprint.compare_with_edits(spark.createDataFrame([(None, "a b", 0, "")], SCHEMA)).collect()
     assert len(one) == 1 and one[0].near_next == 1.0
