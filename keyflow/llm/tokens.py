@@ -3,8 +3,8 @@
 A byte-pair tokenizer never merges across the start of a word, so a text's ids
 are its words' ids in a row.  Words are cut where that holds for certain, and
 frequent ones are remembered; the ids equal those of the library's own
-``encode`` without special tokens (text that spells a special token counts as
-ordinary text).
+``encode`` without added start and end marks.  A token that the vocabulary adds
+whole, like an end mark, is found in the text as well.
 """
 
 from __future__ import annotations
@@ -71,7 +71,8 @@ class WordTokenizer:
 
     def __init__(self, path: str, remember: int = 500_000):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(added) or "(?!)")
         self.spaced = self.tokenizer.normalizer is None
         self.pattern = regex.compile(BYTE_LEVEL if self.spaced else WORD_ENDS)
         self.letters = byte_letters()
@@ -84,7 +85,7 @@ class WordTokenizer:
         return _packed([t.id for t in self.tokenizer.model.tokenize(spelled)])
 
     def _piece(self, piece: str) -> bytes:
-        if len(piece) > 200 or not PLAIN.fullmatch(piece):
+        if len(piece) > 200 or not PLAIN.fullmatch(piece) or self.added.search(piece):
             return _packed(self.tokenizer.encode(piece, add_special_tokens=False).ids)
         if not self.spaced:
             piece = piece.lower()

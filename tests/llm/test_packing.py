@@ -29,6 +29,14 @@ def test_ids_equal_the_library(text):
         assert np.frombuffer(own.encode(text), "<u4").tolist() == own.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_tokens_added_whole_keep_their_single_id():
+    for name, end in (("byte_bpe_50k.json", 50256), ("word_bpe_49k.json", 49407)):
+        plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
+        for text in ("one<|endoftext|>two", "one <|endoftext|> two", "<|endoftext|>", "a  <|endoftext|>\n<|startoftext|>b"):
+            ids = np.frombuffer(tokenizer(name).encode(text), "<u4").tolist()
+            assert ids == plain.encode(text, add_special_tokens=False).ids and end in ids
+
+
 def fewest_bins(items, size):
     """The true minimum by trying every partition."""
     best = len(items)
