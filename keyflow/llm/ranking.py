@@ -11,15 +11,16 @@ from keyflow.llm.stage import partitions
 def ranked_within(df: DataFrame, keys: list[str], order: list[str], rank: str, seed: int = 0) -> DataFrame:
     """Add ``rank``: 0..n-1 within the rows that share ``keys``, in a seeded order.
 
-    Each group is cut into slices by a hash of ``order``.  Rows are numbered
-    within their slice, and the sizes of earlier slices are added, so a group
-    with a third of all rows is still spread over every task.  ``df`` is read
-    twice and should be a written table.  Null keys form a group of their own;
+    The order is that of a hash of ``order``.  Each group is cut into slices, which
+    are ranges of the hash; rows are numbered within their slice, and the sizes of
+    earlier slices are added.  So a group with a third of all rows is still spread
+    over every task, and ranks do not depend on the number of slices.  ``df`` is
+    read twice and should be a written table.  Null keys form a group of their own;
     rows equal in ``order`` are interchangeable.
     """
     slices = partitions(df.sparkSession)
     mixed = F.xxhash64(F.lit(seed), *order)
-    df = df.withColumn("_slice", F.pmod(mixed, F.lit(slices)).cast("int"))
+    df = df.withColumn("_slice", F.shiftright((F.shiftright(mixed, 32) + F.lit(2**31)) * F.lit(slices), 32).cast("int"))
     sizes = df.groupBy(*keys, "_slice").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select(

@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from keyflow.llm import mixing
+from keyflow.llm.ranking import ranked_within
 
 SCHEMA = "doc_id long, text string, source string, size string, target int, n int"
 
@@ -59,5 +60,19 @@ def test_knapsack_finds_the_best_sum(spare, budget):
     assert got == max(s for s in sums if s <= budget)
 
 
+def test_ranks_do_not_depend_on_the_number_of_tasks(spark):
+    df = spark.range(500).selectExpr("id", "id % 3 as kind")
+    found = []
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for tasks in (1, 3, 8):
+            spark.conf.set("spark.sql.shuffle.partitions", tasks)
+            found.append(sorted(map(tuple, ranked_within(df, ["kind"], ["id"], "rank", seed=5).select("kind", "rank", "id").collect())))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1] == found[2]
+    assert [r[:2] for r in found[0]] == [(k, i) for k in range(3) for i in range(len(range(k, 500, 3)))]
+
+
 def test_empty_table(spark):
     assert mixing.mix(spark.createDataFrame([], SCHEMA)).count() == 0
