@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from keyflow.llm import (
     fingerprint,
+    language,
     line_dedup,
     mixing,
     packing,
+    phrases,
     quality,
     secret_scan,
     simhash,
@@ -77,3 +79,16 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 200-byte strings that occur elsewhere."""
     left = suffix_dedup.without_repeats(documents(spark, folder), length=200)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from the known languages of three quarters of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    docs = documents(spark, folder).select("doc_id", "text", "lang", held_out.alias("held_out"))
+    found = language.with_language(docs.drop("lang"), language.language_samples(docs.where("NOT held_out")), name="found")
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.accepted")
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(documents(spark, folder), longest=3, least=10, inside=0.5, first=2000)
