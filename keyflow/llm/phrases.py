@@ -59,7 +59,7 @@ class Block:
         return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(columns.values(), kinds)], names=list(columns))
 
 
-def occurrences(docs: DataFrame, text: str, lang: str, seed: int = 0, held: int = 2_000_000) -> DataFrame:
+def occurrences(docs: DataFrame, text: str, lang: str, seed: int = 0, held: int = 1_000_000) -> DataFrame:
     """The words of all texts in blocks of about ``held`` words, each with its own list of words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
