@@ -15,15 +15,15 @@ PARTITION_BYTES = 256 * MB
 SPLIT_BYTES = 256 * MB
 
 
-def cluster_settings(input_bytes: int, cores: int, streaming_state: bool = True) -> dict[str, str]:
+def cluster_settings(input_bytes: int, cores: int, streaming_state: bool = False) -> dict[str, str]:
     """Spark settings for an input of ``input_bytes`` on ``cores`` executor cores.
 
     Shuffle partitions start at the larger of 3 x cores and input /
     PARTITION_BYTES, so every partition fits comfortably in executor memory;
-    adaptive execution then coalesces small ones and splits skewed ones.  A
-    stream keeps its number of partitions for good, so with ``streaming_state``
-    it follows the cores alone.  For streams the RocksDB state store keeps large, never-expiring state (exact
-    windows, frequent-key summaries) off the JVM heap.
+    adaptive execution then coalesces small ones and splits skewed ones.  Set
+    ``streaming_state`` for a stateful stream: it keeps its number of partitions for
+    good, so that follows the cores alone, and the RocksDB state store keeps
+    large, never-expiring state (frequent-key summaries) off the JVM heap.
     """
     partitions = 3 * cores if streaming_state else max(3 * cores, math.ceil(input_bytes / PARTITION_BYTES))
     conf = {

@@ -21,11 +21,16 @@ from pyspark.sql import functions as F
 from keyflow.plans.workspace import is_missing_path
 
 
+def new_version_name(last: str | None) -> str:
+    """A name that sorts after ``last``, whatever the writer's clock says."""
+    after = int(last[1:16]) + 1 if last else 0
+    return f"v{max(after, int(time.time() * 1000)):015d}-{uuid.uuid4().hex[:8]}"
+
+
 def commit_version(spark: SparkSession, root: str, write: Callable[[str], None]) -> str:
     """Write a new version with ``write(path)``, then commit it; returns its path."""
     last = current_version(spark, root)
-    after = int(last.rpartition("/v")[2][:15]) + 1 if last else 0
-    name = f"v{max(after, int(time.time() * 1000)):015d}-{uuid.uuid4().hex[:8]}"
+    name = new_version_name(last and last.rpartition("/")[2])
     path = f"{root.rstrip('/')}/{name}"
     write(path)
     spark.createDataFrame([(name,)], "value STRING").coalesce(1).write.mode("errorifexists").text(

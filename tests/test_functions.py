@@ -134,6 +134,10 @@ def test_cluster_settings_scale_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 24
     assert int(large["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    stream = cluster_settings(100 << 40, cores=8000, streaming_state=True)
+    assert int(stream["spark.sql.shuffle.partitions"]) == 24_000
+    assert "RocksDB" in stream["spark.sql.streaming.stateStore.providerClass"]
+    assert not any("stateStore" in name for name in large)
 
 
 def java_split(line: str) -> list[str]:

@@ -10,12 +10,12 @@ from pathlib import Path
 
 import pytest
 
-from keyflow.plans import encoding, feed, frequency, membership, modeling, records
+from keyflow.plans import encoding, feed, frequency, listings, membership, modeling, records
 from tests.compare import diff, duckdb_rows
 
 PLANS = Path(records.__file__).resolve().parent
 SQL = sorted(PLANS.glob("*.sql"))
-MODULES = [records, encoding, feed, frequency, membership, modeling]
+MODULES = [records, encoding, feed, frequency, listings, membership, modeling]
 
 
 def query_named(name: str):
