@@ -75,10 +75,10 @@ def slot_is_nominal(df: DataFrame, slot: int = 0, col: str = "features") -> int
     return None
 
 
-def split_bucket(listing_id: Column, seed: int = SPLIT_SEED) -> Column:
-    """``md5(seed:listing_id)``'s first 8 hex digits as an unsigned integer, mod 100."""
+def split_bucket(listing_id: Column, seed: int | str = SPLIT_SEED, buckets: int = 100) -> Column:
+    """``md5(seed:listing_id)``'s first 8 hex digits as an unsigned integer, mod ``buckets``."""
     digest = F.md5(F.concat(F.lit(f"{seed}:"), listing_id))
-    return F.pmod(F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint"), F.lit(100))
+    return F.pmod(F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint"), F.lit(buckets))
 
 
 def train_test_split(
@@ -106,7 +106,14 @@ def forest_estimator(n_categories: int, **overrides) -> RandomForestRegressor:
 
 
 def forest_train(train_rows: DataFrame, labels: list[str], key: str = KEY, **overrides) -> PipelineModel:
-    """Fit dictionary lookup + assembly + forest on rows with key, price and label."""
+    """Fit dictionary lookup + assembly + forest on rows with key, price and label.
+
+    Spark needs at least one row per category; fewer are repeated, all equally often.
+    """
+    few = train_rows.limit(len(labels)).count()
+    if 0 < few < len(labels):
+        times = F.sequence(F.lit(1), F.lit(-(-len(labels) // few)))
+        train_rows = train_rows.withColumn("_copy", F.explode(times)).drop("_copy")
     stages = feature_stages(labels, key) + [forest_estimator(len(labels), **overrides)]
     return Pipeline(stages=stages).fit(train_rows)
 

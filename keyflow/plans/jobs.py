@@ -26,18 +26,16 @@ from keyflow.sources.dictionary_io import dictionary_save, validate_dictionary
 from keyflow.sources.feed import FEED_SCHEMA, read_feed, read_feed_stream
 from keyflow.sources.lines import read_listing_lines
 from keyflow.streaming.frequent_state import start_heavy_hitters_stream
-from keyflow.streaming.sinks import DEFAULT_TRIGGER, start_append_sink
+from keyflow.streaming.sinks import DEFAULT_TRIGGER, start_append_sink, start_watching
 
 TAG_COLUMNS = ["topic", "msg_partition", "msg_offset", "neigh_key", "verdict"]
 SCORE_COLUMNS = ["topic", "msg_partition", "msg_offset", "neigh_key", "price", "prediction"]
 
 
 def frozen_filters(spark: SparkSession, allow_lists: DataFrame, num_bits: int = membership.NUM_BITS) -> DataFrame:
-    """Build the filters once and pin them as a literal table.
+    """Build the filters once and store them, so that no micro-batch reads the lists again.
 
-    A filter has at most ``ceil(num_bits / 64)`` words per list, so the rows
-    brought to the driver are bounded by the allow-list table, never by the
-    feed; every micro-batch then reuses them without re-reading the lists.
+    A filter has at most ``ceil(num_bits / 64)`` words per list.
     """
     return written(membership.bloom_filters(allow_lists, num_bits), "filters")
 
@@ -57,13 +55,48 @@ def bloom_filter_job(
     ``source`` may be given instead of ``source_path`` (e.g. a Kafka stream in
     the feed shape).
     """
-    filters = frozen_filters(spark, read_watch_lists(spark, allow_list_path))
     stream = source if source is not None else read_feed_stream(spark, source_path)
-    keyed = records.parse_event_keys(stream)
-    tagged = membership.bloom_tag(keyed, filters, list_id).select(*TAG_COLUMNS)
+    tagged = tagged_messages(stream, read_watch_lists(spark, allow_list_path), list_id)
     return start_append_sink(tagged, sink_path, checkpoint_path, trigger)
 
 
+def tagged_messages(stream: DataFrame, allow_lists: DataFrame, list_id: int) -> DataFrame:
+    """Keyed messages of a stream with the verdict of one list's filter, which is built now."""
+    filters = frozen_filters(stream.sparkSession, allow_lists)
+    return membership.bloom_tag(records.parse_event_keys(stream), filters, list_id).select(*TAG_COLUMNS)
+
+
+def key_list_filter_job(
+    spark: SparkSession,
+    keys: list[str],
+    source_path: str,
+    sink_path: str,
+    checkpoint_path: str,
+    trigger: str = DEFAULT_TRIGGER,
+    source: DataFrame | None = None,
+) -> StreamingQuery:
+    """Like :func:`bloom_filter_job`, with the filter built from ``keys`` as given; no list table is read."""
+    allowed = spark.createDataFrame([(0, key) for key in keys], "list_id INT, neigh_key STRING")
+    stream = source if source is not None else read_feed_stream(spark, source_path)
+    return start_append_sink(tagged_messages(stream, allowed, 0), sink_path, checkpoint_path, trigger)
+
+
+def watch_stream(
+    spark: SparkSession,
+    list_id: int,
+    allow_list_path: str,
+    source_path: str,
+    printed_path: str,
+    checkpoint_path: str,
+    trigger: str = DEFAULT_TRIGGER,
+    source: DataFrame | None = None,
+) -> StreamingQuery:
+    """Tag every keyed message as :func:`bloom_filter_job` does, and print each micro-batch's size and first ten verdicts."""
+    stream = source if source is not None else read_feed_stream(spark, source_path)
+    tagged = tagged_messages(stream, read_watch_lists(spark, allow_list_path), list_id).select("neigh_key", "verdict")
+    return start_watching(tagged, printed_path, checkpoint_path, num_rows=10, trigger=trigger)
+
+
 def heavy_hitter_job(
     spark: SparkSession,
     source_path: str,
@@ -88,9 +121,17 @@ def encoded_listings(spark: SparkSession, lines_path: str, dictionary_path: str)
     return encoded, labels
 
 
-def save_model(spark: SparkSession, model: PipelineModel, model_path: str) -> str:
-    """Store ``model`` (dictionary stage included) as the path's new current version."""
-    return commit_version(spark, model_path, lambda p: model.write().save(p))
+def save_model(spark: SparkSession, model: PipelineModel, model_path: str, n_train: int | None = None) -> str:
+    """Put ``model`` (dictionary stage included) in place of the path's current one.
+
+    ``n_train`` is kept with it: the number of rows that it was fitted on.
+    """
+
+    def write(path: str) -> None:
+        model.write().save(path)
+        spark.createDataFrame([(n_train,)], "n_train BIGINT").coalesce(1).write.parquet(f"{path}/training")
+
+    return commit_version(spark, model_path, write, keep_replaced=False)
 
 
 def load_model(spark: SparkSession, model_path: str) -> PipelineModel:
@@ -121,7 +162,7 @@ def train_job(
     model = regression.forest_train(train, labels)
     metrics = regression.regression_metrics(regression.forest_score(model, test)).first()
     n_train = train.count()
-    save_model(spark, model, model_path)
+    save_model(spark, model, model_path, n_train)
     if report_path:
         write_line_report(spark, lines_path, dictionary_path, report_path)
     split.unpersist()
@@ -141,14 +182,18 @@ def write_line_report(spark: SparkSession, lines_path: str, dictionary_path: str
 
 
 def score_messages(
-    model: PipelineModel, stream: DataFrame, filters: DataFrame | None = None, list_id: int | None = None
+    model: PipelineModel,
+    stream: DataFrame,
+    filters: DataFrame | None = None,
+    list_id: int | None = None,
+    columns: list[str] = SCORE_COLUMNS,
 ) -> DataFrame:
     """Usable messages of ``stream`` scored by ``model``; optionally only those
     passing an allow-list's filter first."""
     prices = records.parse_event_prices(stream)
     if filters is not None:
         prices = membership.bloom_pass_only(prices, filters, list_id).drop("bucket")
-    return regression.forest_score(model, prices).select(*SCORE_COLUMNS)
+    return regression.forest_score(model, prices).select(*columns)
 
 
 def prediction_job(
@@ -246,6 +291,8 @@ def committed_dictionary(spark: SparkSession, dictionary_root: str, dictionary:
 
 __all__ = [
     "bloom_filter_job",
+    "key_list_filter_job",
+    "watch_stream",
     "heavy_hitter_job",
     "train_job",
     "prediction_job",

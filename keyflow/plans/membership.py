@@ -11,6 +11,7 @@ from keyflow.operators import records
 from keyflow.plans import jobs, tables
 from keyflow.plans.workspace import new_workspace
 from keyflow.streaming.sinks import run_until_idle
+from keyflow.streaming.snapshots import read_snapshots
 
 MESSAGE = ["topic", "msg_partition", "msg_offset"]
 
@@ -93,3 +94,23 @@ def bloom_fill_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per list: filter fill (the expected false-positive rate) against the observed rate."""
     lists = tables.watch_lists(spark, folder)
     return ops.bloom_fill_report(_key_counts(spark, folder), ops.bloom_filters(lists), lists)
+
+
+def key_list_filter_job(
+    spark: SparkSession, folder: str, keys: tuple[str, ...] = ("Q3297056", "Q3389521", "Q3753110")
+) -> DataFrame:
+    """The streaming tagging job with a filter of keys given directly; returns the sink's content."""
+    work = new_workspace(spark, "key-list-job")
+    run_until_idle(jobs.key_list_filter_job(spark, list(keys), tables.feed_stream_path(folder), f"{work}/sink", f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/sink")
+
+
+def watch_stream(spark: SparkSession, folder: str, list_id: int = 1) -> DataFrame:
+    """The verdicts printed while the tagging stream ran: the first ten of every micro-batch."""
+    work = new_workspace(spark, "watch")
+    query = jobs.watch_stream(
+        spark, list_id, tables.watch_lists_path(folder), tables.feed_stream_path(folder), f"{work}/printed", f"{work}/checkpoint"
+    )
+    run_until_idle(query)
+    printed = read_snapshots(spark, f"{work}/printed")
+    return printed.select(printed.batch_id.cast("bigint").alias("batch_id"), "batch_rows", "neigh_key", "verdict")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.operators import regression
-from keyflow.plans import jobs, tables
+from keyflow.plans import jobs, model_jobs, tables
 from keyflow.plans.workspace import new_workspace
 from keyflow.sources.feed import read_feed
 from keyflow.streaming.sinks import run_until_idle
@@ -125,3 +125,28 @@ def forest_score_table(spark: SparkSession, folder: str) -> DataFrame:
     """Score the whole feed in one batch with the saved model."""
     model = jobs.load_model(spark, _trained_model(spark, folder))
     return jobs.score_messages(model, read_feed(spark, tables.feed_path(folder)))
+
+
+def forest_tuning_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Cross-validated error of four forest sizes, and the chosen one's error on the test rows."""
+    return model_jobs.forest_tuning_job(
+        spark, tables.lines_path(folder), tables.dictionary_path(folder), new_workspace(spark, "tuned-model")
+    )
+
+
+def new_keys_retrain_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What a retrained forest makes of the neighbourhoods that the dictionary lacked."""
+    work = new_workspace(spark, "new-keys")
+    return model_jobs.new_keys_retrain_job(
+        spark, tables.lines_path(folder), tables.dictionary_path(folder), tables.feed_path(folder), f"{work}/model", f"{work}/predictions"
+    )
+
+
+def prediction_monitor_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Streamed predictions against each neighbourhood's known value, day by day."""
+    work = new_workspace(spark, "monitor")
+    query = model_jobs.prediction_monitor_job(
+        spark, _trained_model(spark, folder), tables.lines_path(folder), tables.feed_stream_path(folder), f"{work}/table", f"{work}/checkpoint"
+    )
+    run_until_idle(query)
+    return model_jobs.read_prediction_monitor(spark, f"{work}/table")
