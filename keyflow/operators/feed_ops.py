@@ -17,28 +17,25 @@ def dedupe_feed(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(MESSAGE_ID)
 
 
+def with_offset_range(feed: DataFrame) -> DataFrame:
+    """Add ``offset_range``, the number of the message's range of ``OFFSET_CHUNK`` offsets."""
+    return feed.withColumn("offset_range", F.floor(F.col("msg_offset") / F.lit(OFFSET_CHUNK)).cast("bigint"))
+
+
 def append_new_messages(feed: DataFrame, existing: DataFrame | None) -> DataFrame:
-    """Deduplicated rows of ``feed`` that ``existing`` does not hold yet.
+    """Deduplicated rows of ``feed`` that ``existing`` does not hold yet, with their ``offset_range``.
 
-    Only existing messages inside the offset span the feed covers in each
-    partition can collide, so only those are compared (one span row per
-    topic partition, broadcast after a size check).  With an ``existing``
-    table partitioned by topic and partition and sorted by offset, the span
-    filter prunes folders and row groups at the scan.
+    All messages of a range of offsets come to one task, which tells copies apart
+    and can write the range as one file.  Only the ranges that the feed covers are
+    compared; with ``existing`` stored by topic, partition and range, no other folder is read.
     """
-    fresh = dedupe_feed(feed)
+    place, message = ["topic", "msg_partition", "offset_range"], [*MESSAGE_ID, "offset_range"]
+    ranged = with_offset_range(feed)
+    fresh = ranged.repartition(*place).dropDuplicates(message)
     if existing is None:
         return fresh
-    spans = feed.groupBy("topic", "msg_partition").agg(
-        F.min("msg_offset").alias("_lo"), F.max("msg_offset").alias("_hi")
-    )
-    overlap = (
-        existing.select(*MESSAGE_ID)
-        .join(spans, ["topic", "msg_partition"])
-        .where(F.col("msg_offset").between(F.col("_lo"), F.col("_hi")))
-        .select(*MESSAGE_ID)
-    )
-    return fresh.join(overlap, MESSAGE_ID, "left_anti")
+    held = existing.select(*message).join(ranged.select(*place).distinct(), place, "left_semi")
+    return fresh.join(held, message, "left_anti")
 
 
 def late_messages(feed: DataFrame, chunk: int = OFFSET_CHUNK) -> DataFrame:

@@ -7,7 +7,8 @@ a lower bound on its key's true count, and misses it by at most
 ``(N - sum of counters) / (k + 1)``.
 
 The rule is sequential, so it runs per shard (a topic partition) in offset
-order; shards are independent tasks.  Summaries are mergeable: sum counters
+order.  The costly part, sorting messages and reading their keys, is done in parallel for
+ranges of offsets; the rule then takes compact key numbers.  Summaries are mergeable: sum counters
 per key over shards, subtract the (k+1)-th largest sum, keep positive results.
 The merge reads at most shards x k rows.
 """
@@ -26,6 +27,8 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 
 KEY = "neigh_key"
 K = 5
+# Offsets that one task sorts and packs at a time.
+RANGE_OFFSETS = 1 << 18
 
 # Ship this module's code with the functions Spark sends to Python workers,
 # so executors need no installed copy of the package.
@@ -49,11 +52,19 @@ def update_counters(counters: dict[str, int], keys: np.ndarray, k: int) -> None:
     decrements them all until the smallest reach zero, then enters with what
     is left of its run, exactly as ``r`` single updates would.
     """
-    n = len(keys)
-    if n == 0:
-        return
+    if len(keys):
+        apply_runs(counters, *key_runs(keys), k)
+
+
+def key_runs(keys: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The different keys, and the runs of equal ones: each run's key number and length."""
     codes, uniques = pd.factorize(keys)
-    names = list(uniques)
+    starts = np.concatenate(([0], np.flatnonzero(codes[1:] != codes[:-1]) + 1))
+    return list(uniques), codes[starts], np.diff(np.append(starts, len(keys)))
+
+
+def apply_runs(counters: dict[str, int], names: list[str], codes: np.ndarray, lengths: np.ndarray, k: int) -> None:
+    """Feed runs of keys, as :func:`key_runs` gives them, to ``counters`` in place."""
     lookup = {name: i for i, name in enumerate(names)}
     cnt: dict[int, int] = {}
     for name, count in counters.items():
@@ -62,9 +73,7 @@ def update_counters(counters: dict[str, int], keys: np.ndarray, k: int) -> None:
             code = len(names)
             names.append(name)
         cnt[code] = count
-    starts = np.concatenate(([0], np.flatnonzero(codes[1:] != codes[:-1]) + 1))
-    lengths = np.diff(np.append(starts, n))
-    for code, run in zip(codes[starts].tolist(), lengths.tolist()):
+    for code, run in zip(codes.tolist(), lengths.tolist()):
         have = cnt.get(code)
         if have is not None:
             cnt[code] = have + run
@@ -86,33 +95,51 @@ def summary_row(shard, n_events: int, counters: dict[str, int]) -> dict:
     return {"shard": shard, "n_events": n_events, "keys": keys, "counts": [counters[x] for x in keys]}
 
 
-def _summaries_of_sorted_partition(k: int):
+def _runs_of_ranges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row for each range of offsets, from rows sorted by shard, range and offset."""
+    current, held = None, []
+
+    def packed() -> pd.DataFrame:
+        names, codes, lengths = key_runs(np.concatenate(held))
+        row = {"shard": current[0], "range": current[1], "names": names, "codes": codes, "lengths": lengths}
+        return pd.DataFrame([row])
+
+    for pdf in batches:
+        for place, rows in pdf.groupby(["shard", "range"], sort=False):
+            if place != current:
+                if held:
+                    yield packed()
+                current, held = place, []
+            held.append(rows["key"].to_numpy(dtype=object))
+    if held:
+        yield packed()
+
+
+RUNS = "shard BIGINT, range BIGINT, names ARRAY<STRING>, codes ARRAY<INT>, lengths ARRAY<INT>"
+
+
+def offset_ranges(rows: DataFrame, tasks: int, offsets: int = RANGE_OFFSETS) -> DataFrame:
+    """The keys of ``shard, seq, key`` rows as runs, one row for each shard and range of ``offsets`` offsets.
+
+    Ranges are sorted in parallel, so a shard with many messages is spread over many tasks.
+    """
+    ranged = rows.withColumn("range", F.floor(F.col("seq") / F.lit(offsets)).cast("bigint"))
+    return ranged.repartition(tasks, "shard", "range").sortWithinPartitions("shard", "range", "seq").mapInPandas(_runs_of_ranges, RUNS)
+
+
+def _summaries_of_ranges(k: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shard = None
-        counters: dict[str, int] = {}
-        n = 0
-        out = []
+        shard, counters, n = None, {}, 0
         for pdf in batches:
-            if pdf.empty:
-                continue
-            shards = pdf["shard"].to_numpy()
-            keys = pdf["key"].to_numpy(dtype=object)
-            cuts = np.flatnonzero(shards[1:] != shards[:-1]) + 1
-            for lo, hi in zip(np.concatenate(([0], cuts)).tolist(), np.append(cuts, len(pdf)).tolist()):
-                this = int(shards[lo])
-                if this != shard:
+            for row in pdf.itertuples(index=False):
+                if row.shard != shard:
                     if shard is not None:
-                        out.append(summary_row(shard, n, counters))
-                    shard, counters, n = this, {}, 0
-                update_counters(counters, keys[lo:hi], k)
-                n += hi - lo
-            if len(out) >= 64:
-                yield pd.DataFrame(out)
-                out = []
+                        yield pd.DataFrame([summary_row(shard, n, counters)])
+                    shard, counters, n = row.shard, {}, 0
+                apply_runs(counters, list(row.names), row.codes, row.lengths, k)
+                n += int(row.lengths.sum())
         if shard is not None:
-            out.append(summary_row(shard, n, counters))
-        if out:
-            yield pd.DataFrame(out)
+            yield pd.DataFrame([summary_row(shard, n, counters)])
 
     return run
 
@@ -127,12 +154,12 @@ def shard_summaries(
 ) -> DataFrame:
     """Each shard's own k-counter summary after all its messages, in ``seq`` order.
 
-    Only the three needed columns are shuffled (by shard) and sorted; the
-    Python side streams Arrow batches with O(k) state per shard, so no shard
-    is ever held in memory.  Returns ``shard, n_events, keys, counts``.
+    Only the three needed columns are shuffled.  Ranges of offsets are sorted and
+    packed in parallel; then one task for each shard reads about eight bytes for
+    each run of equal keys, with O(k) state.  Returns ``shard, n_events, keys, counts``.
 
-    A shard is one sequential task.  With ``split_offsets`` every shard is cut
-    into ranges of that many offsets, each summarised in parallel; merging
+    With ``split_offsets`` every shard is cut into ranges of that many offsets,
+    each with a summary of its own, so that the rule runs in parallel too; merging
     those summaries keeps the same error bounds but no longer reproduces the
     one-summary-per-partition result exactly.
     """
@@ -140,8 +167,9 @@ def shard_summaries(
     if split_offsets:
         shard_id = shard_id * F.lit(1 << 40) + F.floor(F.col(seq) / F.lit(split_offsets)).cast("bigint")
     rows = keyed.select(shard_id.alias("shard"), F.col(seq).alias("seq"), F.col(key).alias("key"))
-    ordered = rows.repartition(_shard_tasks(keyed), "shard").sortWithinPartitions("shard", "seq")
-    return ordered.mapInPandas(_summaries_of_sorted_partition(k), SUMMARY_SCHEMA)
+    tasks = _shard_tasks(keyed)
+    ordered = offset_ranges(rows, tasks).repartition(tasks, "shard").sortWithinPartitions("shard", "range")
+    return ordered.mapInPandas(_summaries_of_ranges(k), SUMMARY_SCHEMA)
 
 
 def _shard_tasks(df: DataFrame) -> int:

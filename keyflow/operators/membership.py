@@ -118,74 +118,61 @@ def allow_list_exact(
     key: str = KEY,
     **kw,
 ) -> DataFrame:
-    """Bloom pass, then an exact semi-join on the list's stored keys.
+    """Rows whose key is stored on the list and passes its filter.
 
-    The filter is the cheap first stage; the semi-join removes its false
-    positives.  Repeated list rows never repeat messages (semi-join).
+    A stored key always passes the filter, so the semi-join comes first: only
+    its rows are hashed, and false positives never arise.  Repeated list rows never repeat messages (semi-join).
     """
-    passing = bloom_pass_only(rows, filters, list_id, key=key, **kw)
     members = allow_lists.where(F.col("list_id") == list_id).select(key).distinct()
-    return passing.join(members, key, "left_semi")
+    return bloom_pass_only(rows.join(members, key, "left_semi"), filters, list_id, key=key, **kw)
 
 
-def dense_filters(filters: DataFrame, num_bits: int = NUM_BITS) -> DataFrame:
-    """Every word of every list's filter, empty words included (bits 0)."""
-    n_words = (num_bits + 63) // 64
-    grid = filters.select("list_id").distinct().select(
-        "list_id", F.explode(F.sequence(F.lit(0), F.lit(n_words - 1))).alias("word")
-    )
-    return grid.join(filters.select("list_id", "word", "bits"), ["list_id", "word"], "left").select(
-        "list_id", "word", F.coalesce("bits", F.lit(0).cast("bigint")).alias("bits")
-    )
+def set_buckets(filters: DataFrame) -> DataFrame:
+    """(list_id, bucket) for every bit that is set."""
+    bits = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda i: F.call_function("bit_get", F.col("bits"), i) == 1)
+    return filters.select("list_id", F.explode(bits).alias("_bit"), "word").select("list_id", (F.col("word") * 64 + F.col("_bit")).alias("bucket"))
 
 
-def tag_keys_for_all_lists(
+def bloom_false_positives(
     key_counts: DataFrame,
     filters: DataFrame,
+    allow_lists: DataFrame,
     num_bits: int = NUM_BITS,
     hash_fn: Callable[[Column], Column] = java_string_hash_batched,
     key: str = KEY,
 ) -> DataFrame:
-    """Verdict of every list for every row of ``key_counts`` (one row per key).
+    """Per list, keys that pass its filter without being stored on it.
 
-    Messages are pre-aggregated to one row per key before this join, so its
-    output is (distinct keys) x (lists) rows whatever the message count.  Each
-    key meets exactly one word of each list, an equi-join on ``word``.
+    Keys (one row each) meet only the lists that have their bucket set.
     """
-    words = dense_filters(filters, num_bits).select(
-        "list_id", F.col("word").alias("_word"), F.col("bits").alias("_bits")
-    )
-    tagged = with_bucket(key_counts, num_bits, hash_fn, key)
-    tagged = tagged.withColumn("_word_of", _word_and_bit(F.col("bucket"))[0])
-    # Every list has every word, so each key meets each list exactly once.
-    joined = tagged.join(words, F.col("_word_of") == F.col("_word"), "left")
-    return (
-        joined.where(F.col("list_id").isNotNull())
-        .withColumn("verdict", _verdict(F.col("_bits"), F.col("bucket")))
-        .drop("_word_of", "_word", "_bits")
+    passing = with_bucket(key_counts, num_bits, hash_fn, key).join(set_buckets(filters), "bucket")
+    return passing.join(allow_lists.select("list_id", key).distinct(), ["list_id", key], "left_anti")
+
+
+def _counts_by_bucket(key_counts: DataFrame, num_bits: int, hash_fn: Callable[[Column], Column], key: str) -> DataFrame:
+    """Messages (sum of ``n``) and keys of each bucket: ``num_bits`` rows at most."""
+    return with_bucket(key_counts, num_bits, hash_fn, key).groupBy("bucket").agg(
+        F.sum("n").alias("n_messages"), F.count(F.lit(1)).alias("n_keys")
     )
 
 
-def bloom_false_positives(
+def bloom_verdict_counts(
     key_counts: DataFrame,
     filters: DataFrame,
-    allow_lists: DataFrame,
+    num_bits: int = NUM_BITS,
+    hash_fn: Callable[[Column], Column] = java_string_hash_batched,
     key: str = KEY,
-    **kw,
 ) -> DataFrame:
-    """Per list, keys that pass its filter without being stored on it."""
-    tagged = tag_keys_for_all_lists(key_counts, filters, key=key, **kw)
-    members = allow_lists.select("list_id", key).distinct()
-    return tagged.where(F.col("verdict") == "PASS").join(
-        members, ["list_id", key], "left_anti"
-    )
+    """Per list and verdict: messages (sum of ``n``) and distinct keys.
 
-
-def bloom_verdict_counts(key_counts: DataFrame, filters: DataFrame, key: str = KEY, **kw) -> DataFrame:
-    """Per list and verdict: messages (sum of ``n``) and distinct keys."""
-    tagged = tag_keys_for_all_lists(key_counts, filters, key=key, **kw)
-    return tagged.groupBy("list_id", "verdict").agg(
-        F.sum("n").cast("bigint").alias("n_messages"), F.count(F.lit(1)).alias("n_keys")
+    Keys are counted by bucket before they meet the lists.
+    """
+    lists = filters.select("list_id").distinct().select("list_id", F.explode(F.sequence(F.lit(0), F.lit(num_bits - 1))).alias("bucket"))
+    passing = set_buckets(filters).withColumn("_set", F.lit(True))
+    verdict = F.when(F.col("_set"), F.lit("PASS")).otherwise(F.lit("BLOCKED")).alias("verdict")
+    met = lists.join(passing, ["list_id", "bucket"], "left").join(_counts_by_bucket(key_counts, num_bits, hash_fn, key), "bucket")
+    return met.groupBy("list_id", verdict).agg(
+        F.sum("n_messages").cast("bigint").alias("n_messages"), F.sum("n_keys").cast("bigint").alias("n_keys")
     )
 
 
@@ -240,8 +227,8 @@ def bloom_fill_report(
     filters: DataFrame,
     allow_lists: DataFrame,
     num_bits: int = NUM_BITS,
+    hash_fn: Callable[[Column], Column] = java_string_hash_batched,
     key: str = KEY,
-    **kw,
 ) -> DataFrame:
     """Per list: how full its filter is and how often non-members pass.
 
@@ -250,12 +237,16 @@ def bloom_fill_report(
     on the list that pass it.  Keys are pre-aggregated, so the cost does not
     grow with the message count beyond the first aggregation.
     """
-    tagged = tag_keys_for_all_lists(key_counts, filters, num_bits=num_bits, key=key, **kw)
-    members = allow_lists.select("list_id", key).distinct().withColumn("_member", F.lit(True))
-    others = tagged.join(members, ["list_id", key], "left").where(F.col("_member").isNull())
-    observed = others.groupBy("list_id").agg(
-        F.count(F.lit(1)).alias("n_other_keys"),
-        F.sum(F.when(F.col("verdict") == "PASS", 1).otherwise(0)).cast("bigint").alias("n_false_positive_keys"),
+    buckets = _counts_by_bucket(key_counts, num_bits, hash_fn, key)
+    seen = buckets.agg(F.coalesce(F.sum("n_keys"), F.lit(0))).scalar()
+    passing = set_buckets(filters).join(buckets, "bucket").groupBy("list_id").agg(F.sum("n_keys").alias("_passing"))
+    members = key_counts.select(key).join(allow_lists.select("list_id", key).distinct(), key)
+    members = members.groupBy("list_id").agg(F.count(F.lit(1)).alias("_members"))
+    observed = filters.select("list_id").distinct().join(passing, "list_id", "left").join(members, "list_id", "left")
+    # Stored keys always pass, so what passes beside them are false positives.
+    own = F.coalesce("_members", F.lit(0))
+    observed = observed.select(
+        "list_id", (seen - own).alias("n_other_keys"), (F.coalesce("_passing", F.lit(0)) - own).alias("n_false_positive_keys")
     )
     fill = filters.groupBy("list_id").agg(
         F.max("n_keys").alias("n_keys"), F.sum(F.bit_count("bits")).cast("int").alias("bits_set")
@@ -267,5 +258,5 @@ def bloom_fill_report(
         (F.col("bits_set") / F.lit(float(num_bits))).alias("fill_ratio"),
         F.coalesce("n_other_keys", F.lit(0)).cast("bigint").alias("n_other_keys"),
         F.coalesce("n_false_positive_keys", F.lit(0)).cast("bigint").alias("n_false_positive_keys"),
-        (F.col("n_false_positive_keys") / F.col("n_other_keys")).alias("observed_fp_rate"),
+        F.try_divide("n_false_positive_keys", "n_other_keys").alias("observed_fp_rate"),
     )

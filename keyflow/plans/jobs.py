@@ -15,6 +15,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from keyflow.operators import dictionary as dict_ops
 from keyflow.operators import membership, records, regression
@@ -251,25 +252,18 @@ def extend_dictionary_job(spark: SparkSession, dictionary_root: str, lines_path:
 def dedupe_feed_job(spark: SparkSession, source_path: str, target_path: str) -> DataFrame:
     """Append the source's messages that the target lacks, one row per message.
 
-    The target is partitioned by topic and partition and sorted by offset.
+    The target is stored by topic, partition and range of offsets.
     A re-run adds nothing twice.  Returns the target table.
     """
+    place = ["topic", "msg_partition", "offset_range"]
     try:
-        existing = read_feed(spark, target_path)
-        existing.limit(1).count()
+        existing = spark.read.schema(StructType([*FEED_SCHEMA, StructField("offset_range", LongType())])).parquet(target_path)
     except AnalysisException as error:
         if not is_missing_path(error):
             raise
         existing = None
     fresh = append_new_messages(read_feed(spark, source_path), existing)
-    # The dedupe shuffle already spreads rows by message id, so no partition's
-    # rows are funnelled into one writer; each task writes offset-sorted files.
-    (
-        fresh.sortWithinPartitions("topic", "msg_partition", "msg_offset")
-        .write.mode("append")
-        .partitionBy("topic", "msg_partition")
-        .parquet(target_path)
-    )
+    fresh.sortWithinPartitions(*place, "msg_offset").write.mode("append").partitionBy(*place).parquet(target_path)
     return read_feed(spark, target_path)
 
 

@@ -34,6 +34,8 @@ FEED_SCHEMA = StructType(
 
 # Bytes of input that a core reads in one task of a micro-batch.
 SPLIT_BYTES = 128 << 20
+# Messages of a live topic that a core takes in one micro-batch.
+MESSAGES_PER_CORE = 250_000
 
 # The message identity: copies of one delivery agree on all three.
 MESSAGE_ID = ["topic", "msg_partition", "msg_offset"]
@@ -135,9 +137,13 @@ def subscribe_topic(
 ) -> DataFrame:
     """Stream one Kafka topic in the feed shape.
 
+    A micro-batch takes at most ``max_offsets_per_trigger`` messages, by default
+    ``MESSAGES_PER_CORE`` for each core, so that a backlog is worked off in
+    batches that fit into memory.
     ``extra`` holds further options of the source, such as security settings.
     Needs the ``spark-sql-kafka`` connector on the classpath.
     """
+    max_offsets_per_trigger = max_offsets_per_trigger or spark.sparkContext.defaultParallelism * MESSAGES_PER_CORE
     records = (
         spark.readStream.format("kafka")
         .options(**kafka_options(bootstrap_servers, topic, starting_offsets, max_offsets_per_trigger, extra))

@@ -45,8 +45,8 @@ def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
     ``source_file=`` partition.
 
     Large files are split across tasks.  A line's number is its position in
-    its split plus the line count of the file's earlier splits, so no file is
-    ever funnelled through a single task.
+    its split plus the line count of the file's earlier splits.  Splits are counted
+    first; only these counts are shuffled, and the text stays where it was read.
     """
     raw = spark.read.option("lineSep", "\n").text(path)
     if "source_file" in raw.columns:
@@ -62,17 +62,10 @@ def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_pos"),
         F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
-    in_block = Window.partitionBy("_file", "_block").orderBy("_pos")
-    numbered = rows.withColumn("_n", F.row_number().over(in_block))
-    blocks = numbered.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_lines"))
-    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = blocks.select(
-        "_file", "_block", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before")
-    )
-    return numbered.join(offsets, ["_file", "_block"]).select(
-        "source_file",
-        (F.col("_before") + F.col("_n")).cast("bigint").alias("line_no"),
-        "line",
+    # Positions rise along a split, and both readings see the same splits.
+    blocks = rows.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_lines"), F.min("_pos").alias("_first"))
+    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.select("_file", "_block", (F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_start"))
+    return rows.join(starts, ["_file", "_block"]).select(
+        "source_file", (F.col("_pos") + F.col("_start")).cast("bigint").alias("line_no"), "line"
     )

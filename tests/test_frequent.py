@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from keyflow.operators.frequent import exact_key_counts, heavy_hitters, merge_summaries, shard_summaries, top_keys, update_counters
 
@@ -124,3 +126,21 @@ def test_offset_split_summaries_keep_the_bounds(spark, keys, span):
     for key, c in true.items():
         if c > n / 6:
             assert key in merged
+
+
+def test_one_large_partition_is_sorted_by_several_tasks(spark):
+    from keyflow.operators.frequent import apply_runs, offset_ranges
+
+    rng = random.Random(8)
+    keys = [rng.choice("aaaabbbccdefgh") for _ in range(5000)]
+    rows = [(0, i, key) for i, key in enumerate(keys)]
+    rng.shuffle(rows)
+    ranges = offset_ranges(spark.createDataFrame(rows, "shard long, seq long, key string"), 8, offsets=250)
+    packed = ranges.withColumn("task", F.spark_partition_id()).orderBy("range").collect()
+    assert len(packed) == 20 and len({r.task for r in packed}) > 4
+    assert [r.names[c] for r in packed for c, n in zip(r.codes, r.lengths) for _ in range(n)] == keys
+    whole, parts = {}, {}
+    update_counters(whole, np.array(keys, dtype=object), 5)
+    for r in packed:
+        apply_runs(parts, r.names, np.array(r.codes), np.array(r.lengths), 5)
+    assert whole == parts

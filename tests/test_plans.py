@@ -64,3 +64,28 @@ def test_line_report_and_coverage_use_broadcast_lookups(spark, smoke_folder):
     plan = plan_of(coverage)
     assert plan.count("LeftAnti, BuildRight") == 2, plan
     assert plan.count("partial_count") == 2, plan
+
+
+def test_line_numbers_do_not_shuffle_the_text(spark, scratch):
+    from keyflow.sources.lines import scan_text_lines
+
+    spark.range(1000).selectExpr("cast(id as string) value").coalesce(1).write.text(f"{scratch}/lines")
+    df = scan_text_lines(spark, f"{scratch}/lines")
+    assert [int(r.line) + 1 for r in df.collect()] == [r.line_no for r in df.collect()]
+    exchanged = [line for line in plan_of(df).splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanged and "SortMergeJoin" not in plan_of(df)
+    kept = df.where("line_no > 990 and line like '%5'").collect()
+    assert [(r.line_no, r.line) for r in kept] == [(996, "995")]
+
+
+def test_deduplicated_feed_is_stored_by_offset_range(spark, smoke_folder, scratch, monkeypatch):
+    from pathlib import Path
+
+    from keyflow.operators import feed_ops
+    from keyflow.plans import jobs, tables
+
+    monkeypatch.setattr(feed_ops, "OFFSET_CHUNK", 300)
+    jobs.dedupe_feed_job(spark, tables.feed_path(smoke_folder), f"{scratch}/deduped")
+    folders = {p.parent for p in Path(scratch).rglob("*.parquet")}
+    ranges = feed_ops.with_offset_range(tables.feed(spark, smoke_folder)).select("topic", "msg_partition", "offset_range").distinct().count()
+    assert len(folders) == len(list(Path(scratch).rglob("*.parquet"))) == ranges > 4

@@ -34,6 +34,21 @@ def test_subscription_starts_at_latest_offset():
     assert "assign" not in options and "subscribePattern" not in options
 
 
+def test_live_topic_has_a_limit_per_micro_batch(spark, monkeypatch):
+    from pyspark.sql.streaming.readwriter import DataStreamReader
+
+    from keyflow.sources import feed
+
+    chosen = []
+    records = spark.createDataFrame([], feed.KAFKA_RECORD_SCHEMA)
+    monkeypatch.setattr(DataStreamReader, "options", lambda self, **options: chosen.append(options) or self)
+    monkeypatch.setattr(DataStreamReader, "load", lambda self: records)
+    feed.subscribe_topic(spark, "broker:9092", "listings")
+    feed.subscribe_topic(spark, "broker:9092", "listings", max_offsets_per_trigger=7)
+    limits = [int(o["maxOffsetsPerTrigger"]) for o in chosen]
+    assert limits == [spark.sparkContext.defaultParallelism * feed.MESSAGES_PER_CORE, 7]
+
+
 def test_record_value_keeps_nulls(spark, smoke_folder):
     feed = tables.feed(spark, smoke_folder)
     view = record_value(feed)
