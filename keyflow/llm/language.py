@@ -52,7 +52,7 @@ def language_samples(known: DataFrame, text: str = "text", lang: str = "lang", s
     limits = known.sparkSession.createDataFrame([(r["lang"], min(1.0, 2 * texts / r["texts"])) for r in counts], "at string, share double")
     room = F.greatest(F.char_length("text") - 2 * passage, F.lit(0)) + 1
     chosen = (
-        rows.join(limits, F.col("lang") == F.col("at"))
+        rows.join(F.broadcast(limits), F.col("lang") == F.col("at"))
         .where(F.shiftrightunsigned("key", 33) < F.col("share") * 2**31)
         .select("lang", "key", F.substring("text", F.pmod("key", room) + 1, F.lit(2 * passage)).alias("passage"))
         .groupBy("lang", "key")

@@ -145,6 +145,7 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), mos
     Ids should be unique; rows that repeat an id share its smallest count.
     """
     taken = mix(docs, weights, most, seed, id, text, source).where("taken > 0")
-    times = taken.groupBy(F.col(id).alias("_id")).agg(F.min(F.col("taken") / F.col("size")).cast("int").alias("_times"))
-    joined = docs.join(times, docs[id].eqNullSafe(F.col("_id")))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns)
+    times = taken.groupBy(F.col(id).alias("at")).agg(F.min(F.col("taken") / F.col("size")).cast("int").alias("times"))
+    # The table's own columns travel in a struct, so none can clash with these.
+    joined = docs.select(F.struct("*").alias("row"), F.col(id).alias("id")).join(times, F.col("id").eqNullSafe(F.col("at")))
+    return joined.select("row", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*")

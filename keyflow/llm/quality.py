@@ -129,23 +129,20 @@ def held_out(id: str) -> F.Column:
     return F.coalesce(F.crc32(F.col(id).cast("string")) % 3 == 1, F.lit(False))
 
 
-def measured_and_learned(
-    docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", label: str = "quality"
-) -> tuple[DataFrame, QuadraticDiscriminant]:
-    """(id, statistics) of every row, written, and a model of the labels not held out."""
-    measured = written(with_statistics(docs.select(F.col(id), F.col(text)), text).select(id, "statistics"), "text-statistics")
-    known = labels.select(F.col(id).alias("_id"), F.col(label).alias("_label")).where(~held_out("_id"))
-    return measured, learn(measured.join(known, F.col(id) == F.col("_id")), "_label")
+def learn_from(measured: DataFrame, labels: DataFrame, id: str = "doc_id", label: str = "quality", name: str = "statistics") -> QuadraticDiscriminant:
+    """A model of the labels that are not held out, from rows with their statistics."""
+    known = labels.select(F.col(id).alias("of"), F.col(label).alias("quality")).where(~held_out("of"))
+    return learn(measured.select(F.col(id).alias("id"), F.col(name).alias("statistics")).join(known, F.col("id") == F.col("of")))
 
 
-def scored(measured: DataFrame, model: QuadraticDiscriminant) -> DataFrame:
-    """Add ``score`` from the column ``statistics``."""
+def scored(measured: DataFrame, model: QuadraticDiscriminant, name: str = "statistics") -> F.Column:
+    """The score of the statistics in column ``name``."""
 
     @F.pandas_udf("double")
     def score(rows: pd.Series) -> pd.Series:
         return pd.Series(model.score(np.stack(rows.to_list())) if len(rows) else [], dtype=float)
 
-    return measured.withColumn("score", score("statistics"))
+    return score(measured[name])
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", label: str = "quality") -> DataFrame:
@@ -154,14 +151,18 @@ def score_quality(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text:
     Only labels of documents that are not held out are learned from; null labels
     are left out, and a label table without rows gives every text the same score.
     """
-    measured, model = measured_and_learned(docs, labels, id, text, label)
-    return scored(measured, model).select(
+    measured = written(with_statistics(docs.select(F.col(id), F.col(text)), text).select(id, "statistics"), "text-statistics")
+    rated = measured.withColumn("score", scored(measured, learn_from(measured, labels, id, label)))
+    return rated.select(
         id, held_out(id).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
 
 
 def of_good_quality(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", label: str = "quality") -> DataFrame:
-    """The rows of ``docs`` whose text scores 0.5 or more, all columns."""
-    model = measured_and_learned(docs, labels, id, text, label)[1]
-    judged = scored(with_statistics(docs, text, "statistics"), model)
-    return judged.where("score >= 0.5").select(*docs.columns)
+    """The rows of ``docs`` whose text scores 0.5 or more, all columns.
+
+    The rows are stored once with their statistics, so that no text is measured twice.
+    """
+    name = "_".join(["statistics", *docs.columns])
+    measured = written(with_statistics(docs, text, name), "measured-documents")
+    return measured.where(scored(measured, learn_from(measured, labels, id, label, name), name) >= 0.5).select(*docs.columns)

@@ -154,10 +154,13 @@ def without_secrets(
 
     Rows that repeat an id are told apart by their texts.
     """
-    keyed = docs.withColumn("_key", F.xxhash64(F.lit(7), text))
-    wanted = F.struct(id, "_key")
-    scanned = scan_secrets(keyed.withColumn("_who", wanted), "_who", text, owner).where(F.size("found") > 0)
-    spans = scanned.groupBy(F.col(f"_who.{id}").alias("_id"), F.col("_who._key").alias("_text")).agg(F.first("found").alias("_spans"))
-    joined = keyed.join(spans, F.col(id).eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_text")), "left")
-    clean = F.when(F.col("_spans").isNotNull(), mask_spans(F.col(text), F.col("_spans"), mask)).otherwise(F.col(text))
-    return joined.withColumn(text, clean).select(*docs.columns)
+    key = F.xxhash64(F.lit(7), text)
+    asked = docs.select(F.struct(F.col(id).alias("id"), key.alias("key")).alias("who"), F.col(text).alias("text"), F.col(owner).alias("owner"))
+    scanned = scan_secrets(asked, "who", "text", "owner").where(F.size("found") > 0)
+    spans = scanned.groupBy(F.col("who.id").alias("at"), F.col("who.key").alias("text_key")).agg(F.first("found").alias("spans"))
+    # The table's own columns travel in a struct, so none can clash with these.
+    rows = docs.select(F.struct("*").alias("row"), F.col(id).alias("id"), key.alias("key"))
+    joined = rows.join(spans, F.col("id").eqNullSafe(F.col("at")) & (F.col("key") == F.col("text_key")), "left")
+    own = F.col("row").getField(text)
+    clean = F.when(F.col("spans").isNotNull(), mask_spans(own, F.col("spans"), mask)).otherwise(own)
+    return joined.select(*[(clean if c == text else F.col("row").getField(c)).alias(c) for c in docs.columns])

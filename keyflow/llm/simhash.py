@@ -173,4 +173,4 @@ def without_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4
     """
     groups = near_duplicate_groups(docs, shingle, distance, id, text)
     kept = groups.where(F.col(id).eqNullSafe(F.col("component_id"))).select(F.col(id).alias("_kept")).distinct()
-    return docs.join(kept, docs[id].eqNullSafe(F.col("_kept")), "left_semi")
+    return docs.join(kept, docs[id].eqNullSafe(kept["_kept"]), "left_semi")

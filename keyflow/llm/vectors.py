@@ -93,7 +93,7 @@ def _compared(axes: np.ndarray, threshold: float):
         ids = group["row"].to_numpy()
         vectors = _unit(_rows(group["vector"].combine_chunks()))
         second = group["second"].to_numpy(zero_copy_only=False).astype(bool)
-        alone = not second.any()
+        alone = group["low"][0] == group["high"][0]
         left = np.flatnonzero(~second)
         right = left if alone else np.flatnonzero(second)
         counts, links = np.zeros(len(ids), np.int64), LinkSet()

@@ -30,7 +30,7 @@ def test_links_equal_brute_force(spark):
         return x @ y / np.linalg.norm(x) / np.linalg.norm(y) >= 0.9
 
     roots = reachable(sorted(ids), near)
-    for block in (50, 4096):
+    for block in (17, 50, 4096):
         found = {r.vec_id: r for r in vectors.near_duplicate_vectors(df, 0.9, block=block).collect()}
         assert {i: r.component_id for i, r in found.items()} == roots
         assert {i: r.n_links for i, r in found.items()} == {i: sum(near(i, j) for j in ids if j != i) for i in ids}
@@ -41,3 +41,10 @@ def test_tables_without_usable_vectors(spark):
     assert vectors.near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
     only = vectors.near_duplicate_vectors(spark.createDataFrame([(4, None, 0, "", "")], SCHEMA)).collect()
     assert [tuple(r) for r in only] == [(4, 0, 4, True)]
+
+
+def test_blocks_without_vectors_count_no_pair_twice(spark):
+    # Six blocks for six vectors: some pairs of blocks hold vectors of one block only.
+    alike = [(i, [1.0, 0.01 * i], 0, "", "") for i in range(6)]
+    found = vectors.near_duplicate_vectors(spark.createDataFrame(alike, SCHEMA), 0.9, block=1).collect()
+    assert [(r.n_links, r.component_id) for r in found] == [(5, 0)] * 6
