@@ -62,3 +62,36 @@ def price_drift(feed: DataFrame, export: DataFrame, key: str = KEY, price: str =
     return placed.groupBy(key).agg(
         F.max("_all_n_feed").alias("n_feed"), F.max("_all_n_export").alias("n_export"), F.max(gap).alias("distance")
     )
+
+
+def price_quantiles(prices: DataFrame, group: list[str], shares: dict[str, float], price: str = "price", ranges: int | None = None) -> DataFrame:
+    """(group, n, one column for each of ``shares``) with quantiles of the prices' natural logarithms.
+
+    A quantile lies at place share * (n - 1) of the ascending order, counted from
+    0, and is interpolated linearly between its neighbours.  Prices must be positive.
+    """
+    counts = prices.groupBy(*group, price).agg(F.count(F.lit(1)).alias("upto"))
+    sizes = counts.groupBy(*group).agg(F.sum("upto").alias("n"))
+    placed = running_totals(counts, group, price, ["upto"], ranges).join(sizes, group)
+    ends, found = [], []
+    for name, share in shares.items():
+        place = share * (F.col("n") - 1)
+        for end, at in (("low", F.floor(place)), ("high", F.ceil(place))):
+            ends.append(F.min(F.when(F.col("upto") > at, F.log(price))).alias(f"_{end}_{name}"))
+        part = place - F.floor(place)
+        found.append((F.col(f"_low_{name}") * (1 - part) + F.col(f"_high_{name}") * part).alias(name))
+    return placed.groupBy(*group, "n").agg(*ends).select(*group, "n", *found)
+
+
+def plausible_prices(export: DataFrame, least: int = 20, reach: float = 3.0, key: str = KEY, price: str = "price") -> tuple[DataFrame, DataFrame]:
+    """The range of believable prices (low_price, high_price): of each key, and of all keys together.
+
+    A range goes from the lower quartile to the upper one of the logarithms and ``reach`` times
+    their distance beyond.  Keys with fewer than ``least`` positive prices have none of their own.
+    """
+    positive = export.where(F.col(price) > 0).select(key, price)
+    shares = {"q1": 0.25, "q3": 0.75}
+    width = reach * (F.col("q3") - F.col("q1"))
+    ends = [F.exp(F.col("q1") - width).alias("low_price"), F.exp(F.col("q3") + width).alias("high_price")]
+    own = price_quantiles(positive.where(F.col(key).isNotNull()), [key], shares).where(F.col("n") >= least).select(key, *ends)
+    return own, price_quantiles(positive.withColumn("_all", F.lit(0)), ["_all"], shares).select(*ends)

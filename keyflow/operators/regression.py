@@ -118,6 +118,12 @@ def forest_train(train_rows: DataFrame, labels: list[str], key: str = KEY, **ove
     return Pipeline(stages=stages).fit(train_rows)
 
 
+def price_forest_train(train_rows: DataFrame, bins: int = 300) -> PipelineModel:
+    """The same forest with the price as its only feature, so that it can score any neighbourhood."""
+    stages = [VectorAssembler(inputCols=["price"], outputCol="features", handleInvalid="skip"), forest_estimator(bins)]
+    return Pipeline(stages=stages).fit(train_rows)
+
+
 def forest_of(model: PipelineModel) -> RandomForestRegressionModel:
     """The forest stage of a fitted pipeline."""
     return model.stages[-1]

@@ -11,9 +11,11 @@ from keyflow.operators.feed_ops import dedupe_feed
 from keyflow.plans.days import read_days, write_days
 from keyflow.plans.tables import read_dictionary_table
 from keyflow.plans.workspace import written
-from keyflow.sources.feed import MESSAGE_ID, read_feed, read_feed_stream
+from keyflow.sources.feed import FEED_SCHEMA, MESSAGE_ID, read_feed, read_feed_stream
+from keyflow.sources.lines import read_listing_lines
 from keyflow.streaming.accumulated import accumulated, start_accumulating
 from keyflow.streaming.sinks import DEFAULT_TRIGGER
+from keyflow.streaming.snapshots import write_snapshot
 
 DAILY_PRICES = "day DATE, neigh_key STRING, n_messages BIGINT, n_listings BIGINT, median_price DOUBLE"
 
@@ -67,3 +69,45 @@ def daily_price_job(spark: SparkSession, source_path: str, dictionary_path: str,
     report = prices.median_prices(messages, group).join(counted, group)
     write_days(spark, report_path, report.select("day", "neigh_key", "n_messages", "n_listings", "median_price"))
     return read_days(spark, report_path, DAILY_PRICES)
+
+
+OUTLIERS = [*MESSAGE_ID, "neigh_key", "price", "low_price", "high_price"]
+
+
+def price_outlier_job(
+    spark: SparkSession,
+    lines_path: str,
+    source_path: str,
+    outlier_path: str,
+    passed_path: str,
+    checkpoint_path: str,
+    trigger: str = DEFAULT_TRIGGER,
+    source: DataFrame | None = None,
+) -> StreamingQuery:
+    """Set aside messages whose price cannot be right for their neighbourhood; pass the others on unchanged.
+
+    Believable ranges come from the training export and are worked out once, before
+    the stream starts.  Both tables hold a snapshot for each micro-batch; read them with
+    ``snapshots.read_snapshots``.
+    """
+    own, overall = prices.plausible_prices(records.parse_listings(read_listing_lines(spark, lines_path)))
+    own = written(own.select(F.col("neigh_key").alias("known"), F.col("low_price").alias("low"), F.col("high_price").alias("high")), "price-limits")
+    low, high = overall.first() or (None, None)
+    stream = source if source is not None else read_feed_stream(spark, source_path)
+    priced = records.with_event_fields(stream)
+    ranged = priced.join(own, priced["neigh_key"] == own["known"], "left")
+    ranged = ranged.withColumn("low_price", F.coalesce("low", F.lit(low).cast("double"))).withColumn(
+        "high_price", F.coalesce("high", F.lit(high).cast("double"))
+    )
+    outside = F.col("neigh_key").isNotNull() & ((F.col("price") < F.col("low_price")) | (F.col("price") > F.col("high_price")))
+
+    def deal(batch: DataFrame, batch_id: int) -> None:
+        kept = batch.persist()
+        try:
+            write_snapshot(kept.where("outside").select(*OUTLIERS), outlier_path, batch_id)
+            write_snapshot(kept.where("NOT outside").select(*FEED_SCHEMA.fieldNames()), passed_path, batch_id)
+        finally:
+            kept.unpersist()
+
+    marked = ranged.withColumn("outside", F.coalesce(outside, F.lit(False)))
+    return marked.writeStream.option("checkpointLocation", checkpoint_path).trigger(processingTime=trigger).foreachBatch(deal).start()

@@ -11,6 +11,7 @@ from keyflow.plans import listing_jobs, tables
 from keyflow.plans.workspace import new_workspace
 from keyflow.sources.feed import MESSAGE_ID
 from keyflow.streaming.sinks import run_until_idle
+from keyflow.streaming.snapshots import read_snapshots
 
 
 def current_listings_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,3 +45,13 @@ def key_bursts_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Days on which a neighbourhood appears far more often than in the week before."""
     keyed = records.parse_event_keys(tables.feed(spark, folder))
     return key_bursts(dedupe_feed(keyed.select(*MESSAGE_ID, listing_jobs.utc_day().alias("day"), "neigh_key")))
+
+
+def price_outlier_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Streamed messages whose price cannot be right for their neighbourhood, with the believable range."""
+    work = new_workspace(spark, "price-outliers")
+    query = listing_jobs.price_outlier_job(
+        spark, tables.lines_path(folder), tables.feed_stream_path(folder), f"{work}/outliers", f"{work}/passed", f"{work}/checkpoint"
+    )
+    run_until_idle(query)
+    return read_snapshots(spark, f"{work}/outliers").drop("batch_id")

@@ -71,6 +71,41 @@ def forest_tuning_job(
     return spark.createDataFrame([(*c, n_rows, rmse, c == best, test_rmse if c == best else None) for c, rmse in found.items()], TUNING)
 
 
+def unseen_neighbourhood_job(
+    spark: SparkSession, lines_path: str, dictionary_path: str, report_path: str | None = None, folds: int = 5
+) -> DataFrame:
+    """How well prices alone tell the income index of neighbourhoods that the forest never saw.
+
+    A hash of the key gives a neighbourhood's fold; its rows are predicted by a forest
+    fitted on the other folds, with the price as its only feature.  Returns one
+    row per neighbourhood.  With ``report_path``, mse, rmse and r2 over the neighbourhoods are written there.
+    """
+    encoded, _ = encoded_listings(spark, lines_path, dictionary_path)
+    rows = encoded.withColumn("fold", regression.split_bucket(F.col("neigh_key"), "fold", folds).cast("int"))
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    scored = None
+    try:
+        for fold in sorted(r[0] for r in rows.select("fold").distinct().collect()):
+            others, own = rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)
+            if others.isEmpty():
+                predicted = own.withColumn("prediction", F.lit(None).cast("double"))
+            else:
+                predicted = regression.forest_score(regression.price_forest_train(others), own)
+            predicted = predicted.select("neigh_key", "fold", "label", "prediction")
+            scored = predicted if scored is None else scored.unionByName(predicted)
+        if scored is None:
+            scored = rows.select("neigh_key", "fold", "label", F.lit(None).cast("double").alias("prediction"))
+        per_key = scored.groupBy("neigh_key", "fold").agg(
+            F.count(F.lit(1)).alias("n_rows"), F.avg("label").alias("actual"), F.avg("prediction").alias("predicted")
+        )
+        report = written(per_key, "unseen-neighbourhoods")
+    finally:
+        rows.unpersist()
+    if report_path:
+        regression.regression_metrics(report, "actual", "predicted").write.mode("errorifexists").parquet(report_path)
+    return report
+
+
 def model_promotion_job(spark: SparkSession, lines_path: str, dictionary_path: str, model_path: str) -> DataFrame:
     """Retrain the forest and let it serve only if it beats the model at ``model_path``.
 

@@ -150,3 +150,9 @@ def prediction_monitor_job(spark: SparkSession, folder: str) -> DataFrame:
     )
     run_until_idle(query)
     return model_jobs.read_prediction_monitor(spark, f"{work}/table")
+
+
+def unseen_neighbourhood_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Known and predicted income index of each neighbourhood, predicted without any of its rows."""
+    out = f"{new_workspace(spark, 'unseen')}/metrics"
+    return model_jobs.unseen_neighbourhood_job(spark, tables.lines_path(folder), tables.dictionary_path(folder), out)

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from keyflow.operators import listings, prices
 from keyflow.operators.bursts import key_bursts
-from keyflow.plans import listing_jobs
+from keyflow.plans import listing_jobs, tables
 from keyflow.plans.days import read_days, write_days
 from keyflow.sources.feed import FEED_SCHEMA
 from keyflow.streaming.accumulated import accumulated, start_accumulating
 from keyflow.streaming.sinks import run_until_idle
+from keyflow.streaming.snapshots import read_snapshots
 
 HOUR = dt.datetime(2026, 3, 2)
 
@@ -113,3 +114,23 @@ def test_utc_day_ignores_the_session_time_zone(spark):
         assert sorted(r[0] for r in df.select(listing_jobs.utc_day()).collect()) == [dt.date(1969, 12, 31), dt.date(1970, 1, 1)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_outliers_and_passed_messages_make_up_the_feed(spark, smoke_folder, scratch):
+    query = listing_jobs.price_outlier_job(
+        spark, tables.lines_path(smoke_folder), tables.feed_stream_path(smoke_folder), f"{scratch}/outliers", f"{scratch}/passed", f"{scratch}/c"
+    )
+    run_until_idle(query)
+    outliers, passed = (read_snapshots(spark, f"{scratch}/{n}").drop("batch_id") for n in ("outliers", "passed"))
+    feed = tables.feed(spark, smoke_folder)
+    assert outliers.count() > 0 and outliers.count() + passed.count() == feed.count()
+    assert passed.columns == feed.columns and passed.exceptAll(feed).isEmpty()
+
+
+def test_an_export_without_prices_sets_nothing_aside(spark, smoke_folder, scratch):
+    tables.listing_lines(spark, smoke_folder).limit(0).write.parquet(f"{scratch}/lines")
+    query = listing_jobs.price_outlier_job(
+        spark, f"{scratch}/lines", tables.feed_stream_path(smoke_folder), f"{scratch}/outliers", f"{scratch}/passed", f"{scratch}/c"
+    )
+    run_until_idle(query)
+    assert read_snapshots(spark, f"{scratch}/outliers").count() == 0

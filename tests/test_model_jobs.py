@@ -151,3 +151,22 @@ def test_training_explains_the_labels(spark, scratch):
     folder = f"{data_root()}/sf0.01"
     metrics = jobs.train_job(spark, tables.lines_path(folder), tables.dictionary_path(folder), scratch).first()
     assert metrics.n_train >= 5000 and metrics.r2 >= 0.5 and isclose(metrics.rmse**2, metrics.mse)
+
+
+def test_unseen_neighbourhoods_are_predicted_from_other_folds(spark, scratch):
+    folder = f"{data_root()}/sf0.01"
+    paths = tables.lines_path(folder), tables.dictionary_path(folder)
+    rows = model_jobs.unseen_neighbourhood_job(spark, *paths, f"{scratch}/metrics").collect()
+    listings = jobs.encoded_listings(spark, *paths)[0].groupBy("neigh_key").agg(F.count("label").alias("n"), F.avg("label").alias("mean"))
+    known = {r.neigh_key: r for r in listings.collect()}
+    assert len(rows) == len(known) > 100 and {r.fold for r in rows} == set(range(5))
+    assert all(r.n_rows == known[r.neigh_key].n and isclose(r.actual, known[r.neigh_key].mean) for r in rows)
+    for r in rows:
+        others = [x.actual for x in rows if x.fold != r.fold]
+        assert min(others) <= r.predicted <= max(others)
+    metrics = spark.read.parquet(f"{scratch}/metrics").first()
+    assert metrics.r2 > 0 and isclose(metrics.mse, sum((r.actual - r.predicted) ** 2 for r in rows) / len(rows))
+
+
+def test_fold_of_a_key(spark):
+    assert spark.range(1).select(regression.split_bucket(F.lit("Q1"), "fold", 5)).first()[0] == 1
