@@ -11,6 +11,8 @@ Everything is built from column expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,22 +26,37 @@ MIXED = r"[A-Za-z0-9+/_-]{24,}"
 #: Kinds in the order in which spans that start together are listed.
 KINDS = ("assign", "access", "hex", "mixed")
 SPAN = "array<struct<start:int,rank:int,end:int,value:string>>"
+#: Code points a block when a text is taken apart for masking.
+BLOCK = 1000
+
+
+def _running(items: Column, merge: Callable[[Column, Column], Column], back: bool = False) -> Column:
+    """Merge each item with all before it (after it if ``back``).
+
+    Every step merges items twice as far apart as the last one, so n items take
+    n log n merges.  ``merge`` gets null beyond the ends of the array.
+    """
+    sign = -1 if back else 1
+
+    def step(held: Column, apart: Column) -> Column:
+        merged = F.transform(held, lambda x, i: merge(x, F.get(held, i - apart * sign)))
+        return F.when(apart < F.size(held), merged).otherwise(held)
+
+    return F.aggregate(F.array(*[F.lit(1 << i) for i in range(31)]), items, step)
 
 
 def _found(text: Column, pattern: str, rank: int) -> Column:
     """Spans of the leftmost non-overlapping matches, in code points."""
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     steps = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), hits.alias("hit"))
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
-
-    def step(state: Column, x: Column) -> Column:
-        start = state["at"] + F.char_length(x["gap"])
-        end = start + F.char_length(x["hit"])
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), x["hit"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
-
-    walked = F.aggregate(F.filter(steps, lambda x: x["hit"].isNotNull()), empty, step)["spans"]
-    return F.when(F.size(hits) > 0, walked).otherwise(F.array().cast(SPAN))
+    span = lambda start, end, value: F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), value.alias("value"))
+    lengths = F.transform(
+        F.filter(steps, lambda x: x["hit"].isNotNull()),
+        lambda x: span(F.lit(0), F.char_length(x["gap"]) + F.char_length(x["hit"]), x["hit"]),
+    )
+    ends = _running(lengths, lambda x, before: span(F.lit(0), x["end"] + F.coalesce(before["end"], F.lit(0)), x["value"]))
+    spans = F.transform(ends, lambda x: span(x["end"] - F.char_length(x["value"]), x["end"], x["value"]))
+    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(SPAN))
 
 
 def base_spans(text: Column) -> list[Column]:
@@ -58,6 +75,20 @@ def _random_looking(text: Column) -> Column:
     )
 
 
+def _without_overlaps(base: Column, mixed: Column) -> Column:
+    """All base spans and the candidates that overlap none of them, in order."""
+    is_base = lambda s: s["rank"] < 3
+    state = lambda span, reach, ahead: F.struct(span.alias("span"), reach.alias("reach"), ahead.alias("ahead"))
+    sides = F.transform(
+        F.array_sort(F.concat(base, mixed)), lambda s: state(s, F.when(is_base(s), s["end"]), F.when(is_base(s), s["start"]))
+    )
+    sides = _running(sides, lambda x, o: state(x["span"], F.greatest(x["reach"], o["reach"]), x["ahead"]))
+    sides = _running(sides, lambda x, o: state(x["span"], x["reach"], F.least(x["ahead"], o["ahead"])), back=True)
+    clear = lambda x: (F.coalesce(x["reach"], F.lit(0)) <= x["span"]["start"]) & (F.coalesce(x["ahead"], x["span"]["end"]) >= x["span"]["end"])
+    kept = F.transform(F.filter(sides, lambda x: is_base(x["span"]) | clear(x)), lambda x: x["span"])
+    return F.when(F.size(mixed) > 0, kept).otherwise(base)
+
+
 def _credential(span: Column) -> Column:
     """The secret itself, the same however it is assigned; closing dots and padding do not count."""
     bare = F.when(span["rank"] == 0, F.regexp_extract(span["value"], ASSIGNED, 2)).otherwise(span["value"])
@@ -91,9 +122,6 @@ def scan_secrets(
         _random_looking(content).alias("_mixed"),
     )
     base = F.array_sort(F.concat("_assign", "_access", "_hex"))
-    fresh = F.filter(
-        "_mixed", lambda c: ~F.exists("_base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))
-    )
     scanned = written(
         scanned.withColumn("_base", base).select(
             id,
@@ -101,7 +129,7 @@ def scan_secrets(
             F.monotonically_increasing_id().alias("_row"),
             *[F.size(f"_{k}").cast("long").alias(f"n_{k}") for k in KINDS[:3]],
             F.sha2(_listed(F.col("_base")), 256).alias("base_sha256"),
-            F.array_sort(F.concat("_base", fresh)).alias("_all"),
+            _without_overlaps(F.col("_base"), F.col("_mixed")).alias("_all"),
         ),
         "secret-candidates",
     )
@@ -132,19 +160,33 @@ def scan_secrets(
     )
 
 
-def mask_spans(text: Column, spans: Column, mask: str) -> Column:
-    """The text with each span replaced by ``mask``; overlapping spans share one."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def step(state: Column, s: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, s["start"] - state["at"])
-        return (
-            F.when(s["end"] <= state["at"], state)
-            .when(s["start"] < state["at"], F.struct(s["end"].alias("at"), state["out"].alias("out")))
-            .otherwise(F.struct(s["end"].alias("at"), F.concat(state["out"], gap, F.lit(mask)).alias("out")))
+def _piece(blocks: Column, start: Column, end: Column) -> Column:
+    """Code points ``start`` to ``end`` of a text given in blocks of ``BLOCK``; only blocks at the ends are searched."""
+    first, last = F.floor(start / BLOCK).cast("int"), F.floor(end / BLOCK).cast("int")
+    block = lambda i: F.coalesce(F.get(blocks, i), F.lit(""))
+    return F.when(first == last, F.substring(block(first), start % BLOCK + 1, end - start)).otherwise(
+        F.concat(
+            F.substring(block(first), start % BLOCK + 1, F.lit(BLOCK)),
+            F.array_join(F.slice(blocks, first + 2, last - first - 1), ""),
+            F.substring(block(last), F.lit(1), end % BLOCK),
         )
+    )
+
 
-    return F.aggregate(spans, start, step, lambda end: F.concat(end["out"], F.substring(text, end["at"] + 1, F.char_length(text))))
+def mask_spans(text: Column, spans: Column, mask: str) -> Column:
+    """The text with each span replaced by ``mask``; overlapping spans share one."""
+    gap = lambda start, end: F.struct(start.alias("start"), end.alias("end"))
+    gaps = F.zip_with(
+        F.concat(F.array(F.lit(0)), F.transform(spans, lambda s: s["end"])),
+        F.concat(F.transform(spans, lambda s: s["start"]), F.array(F.char_length(text))),
+        gap,
+    )
+    gaps = F.filter(_running(gaps, lambda x, before: gap(F.greatest(x["start"], before["start"]), x["end"])), lambda g: g["start"] <= g["end"])
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    # A list of one item holds the blocks, so that they are cut once and not for each gap.
+    whole = F.array(F.struct(blocks.alias("blocks"), gaps.alias("gaps")))
+    masked = F.transform(whole, lambda w: F.array_join(F.transform(w["gaps"], lambda g: _piece(w["blocks"], g["start"], g["end"])), mask))
+    return F.get(masked, F.lit(0))
 
 
 def without_secrets(

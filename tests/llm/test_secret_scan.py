@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 
 from keyflow.llm import secret_scan
 
@@ -77,5 +78,34 @@ def test_masking(spark):
     assert sorted((r.text for r in out.collect()), key=str) == sorted(["é [secret] and [secret]!", "clean", None], key=str)
 
 
+def test_masking_equals_replacing_every_run_of_spans(spark):
+    texts = [t for t in made_up_texts() if t] + ["é😀" * 1500 + " token=abcdefgh1 " + "z" * 3000 + " secret: abcdefgh2", "token=" + "a" * 994, "token=" + "a" * 1994]
+    df = spark.createDataFrame([(i, t, "s", "clash", 0, 0) for i, t in enumerate(texts)], SCHEMA)
+    found = {r.doc_id: r.found for r in secret_scan.scan_secrets(df).collect()}
+    for r in secret_scan.without_secrets(df).collect():
+        text, want, at = texts[r.doc_id], "", 0
+        for s in found[r.doc_id]:
+            if s.start >= at:
+                want += text[at : s.start] + "[secret]"
+            at = max(at, s.end)
+        assert r.text == want + text[at:]
+
+
+def test_candidates_inside_base_spans_are_left_out(spark):
+    key = "Zk9" + "pL2mN4oR" * 3
+    rows = [(1, f"token={key}/x {key} secret={key}", "a", "", 0, 0), (2, f"{key}token=abcdefgh1 {key}", "a", "", 0, 0)]
+    found = {r.doc_id: r.spans for r in secret_scan.scan_secrets(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {1: "assign:0:35,mixed:36:63,assign:64:98", 2: "assign:27:42,mixed:43:70"}
+
+
+def test_many_secrets_in_one_text_take_time_in_proportion(spark):
+    line = "token=abcdefgh1 Zk9pL2mN4oRpL2mN4oRpL2mN4oR\n"
+    df = spark.createDataFrame([(1, line * 60_000, "a", "", 0, 0)], SCHEMA)
+    began = time.monotonic()
+    text = secret_scan.without_secrets(df).first().text
+    assert text == "[secret] [secret]\n" * 60_000
+    assert time.monotonic() - began < 60  # copying the list for each match takes many minutes
+
+
 def test_empty_table(spark):
     assert secret_scan.scan_secrets(spark.createDataFrame([], SCHEMA)).count() == 0
