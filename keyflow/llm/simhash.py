@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from keyflow.llm.links import LINKS, LinkSet, components
-from keyflow.llm.stage import partitions, text_of, written
+from keyflow.llm.stage import evenly_joined, partitions, text_of, written
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -151,18 +151,20 @@ def near_duplicate_groups(
     """
     hashed = written(with_fingerprint(docs, shingle, text).select(id, "fingerprint"), "fingerprints")
     distinct = written(
-        hashed.groupBy(F.col("fingerprint").alias("print")).agg(F.min(id).alias("first")), "distinct-fingerprints"
+        hashed.groupBy(F.col("fingerprint").alias("print")).agg(F.min(id).alias("first"), F.count(F.lit(1)).alias("copies")), "distinct-fingerprints"
     )
     roots = components(near_fingerprints(distinct, distance))
     rooted = distinct.join(roots, F.col("print") == F.col("node"), "left").select(
-        "print", "first", F.coalesce("root", "print").alias("root")
+        "print", "first", "copies", F.coalesce("root", "print").alias("root")
     )
     rooted = written(rooted, "rooted-fingerprints")
-    lowest = rooted.groupBy(F.col("root").alias("top")).agg(F.min("first").alias("component_id"))
-    named = written(
-        rooted.join(lowest, F.col("root") == F.col("top")).select("print", "component_id"), "named-fingerprints"
+    lowest = written(
+        rooted.groupBy(F.col("root").alias("top")).agg(F.min("first").alias("component_id"), F.count(F.lit(1)).alias("members")),
+        "lowest-ids",
     )
-    return hashed.join(named, F.col("fingerprint") == F.col("print")).select(id, "fingerprint", "component_id")
+    named = evenly_joined(rooted, lowest, {"root": "top"}, "members", "print")
+    named = written(named.select("print", "component_id", "copies"), "named-fingerprints")
+    return evenly_joined(hashed, named, {"fingerprint": "print"}, "copies", id).select(id, "fingerprint", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, id: str = "doc_id", text: str = "text") -> DataFrame:
