@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 from xxhash import xxh3_64_intdigest
 
-from keyflow.llm.stage import text_of, written
+from keyflow.llm.stage import evenly_joined, text_of, written
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -149,12 +149,12 @@ def repeated_passages(
     everything = written(texts.select("id", "row", "content").mapInArrow(cut, schema), "units")
     whole = (F.col("digest") == 0) & (F.col("start") < 0)
     each = everything.where(~whole)
-    often = each.groupBy(F.col("digest").alias("same")).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1").select("same")
-    copies = written(each.join(often, F.col("digest") == F.col("same")).drop("same"), "copies")
-    earliest = copies.groupBy(F.col("digest").alias("same")).agg(F.min(F.struct("id", "row", "first")).alias("f"))
-    earliest = earliest.select("same", F.col("f.row").alias("from_row"), F.col("f.first").alias("from_word"))
+    often = written(each.groupBy(F.col("digest").alias("same")).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1"), "repeated-digests")
+    copies = written(evenly_joined(each, often, {"digest": "same"}, "copies", "row").drop("same"), "copies")
+    earliest = copies.groupBy(F.col("digest").alias("same")).agg(F.min(F.struct("id", "row", "first")).alias("f"), F.count(F.lit(1)).alias("copies"))
+    earliest = written(earliest.select("same", "copies", F.col("f.row").alias("from_row"), F.col("f.first").alias("from_word")), "earliest-copies")
     later = written(
-        copies.join(earliest, F.col("digest") == F.col("same")).where("row != from_row or first != from_word")
+        evenly_joined(copies, earliest, {"digest": "same"}, "copies", "row").where("row != from_row or first != from_word")
         .select("row", "first", "last", "start", "end", "from_row", "from_word"),
         "later-copies",
     )
