@@ -23,9 +23,10 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 from xxhash import xxh3_64_intdigest
 
-from keyflow.llm.stage import partitions, text_of, written
+from keyflow.llm.stage import evenly_joined, partitions, text_of, written
 from keyflow.llm.suffix_array import suffix_array
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -88,7 +89,7 @@ def _anchored(length: int):
                     ])
                 kinds = {"at": pa.int32(), "seed": pa.int64(), "whole": pa.int64()}
                 lists = [pa.array([[a[i] for a in r] for r in rows], pa.list_(k)) for i, k in enumerate(kinds.values())]
-                yield pa.RecordBatch.from_arrays([part["ka"], part["kb"], *lists], names=["ka", "kb", *kinds])
+                yield pa.RecordBatch.from_arrays([part["id"], part["ka"], part["kb"], *lists], names=["id", "ka", "kb", *kinds])
 
     return run
 
@@ -218,15 +219,20 @@ def _crowded_answers(rows: DataFrame, side: int) -> DataFrame:
     return each.join(same, ["seed", "n", "a", "b"]).groupBy("seed", "whole").agg(F.min("n").cast("int").alias("low"), F.max("n").cast("int").alias("high"))
 
 
-def repeated_spans(docs: DataFrame, length: int, text: str = "text", crowd: int = 20_000) -> DataFrame:
-    """(ka, kb, spans) for every text that holds a repeated string of ``length`` bytes.
+def repeated_spans(docs: DataFrame, length: int, id: str = "doc_id", text: str = "text", crowd: int = 20_000) -> DataFrame:
+    """(ka, kb, copies, spans) for every text that has copies or holds a repeated string of ``length`` bytes.
 
     Cores with more than ``crowd`` different surroundings are answered by counting
     strings across the cluster instead of in one task.
     """
     side = length // 2 - 1
-    keyed = _keyed(docs, text).select("ka", "kb", "content")
-    found = written(keyed.mapInArrow(_anchored(length), "ka long, kb long, at array<int>, seed array<long>, whole array<long>"), "anchors")
+    keyed = _keyed(docs.select(F.col(id).alias("id"), F.col(text).alias("text")), "text").select("id", "ka", "kb", "content")
+    lists = [StructField("at", ArrayType(IntegerType())), StructField("seed", ArrayType(LongType())), StructField("whole", ArrayType(LongType()))]
+    found = written(keyed.mapInArrow(_anchored(length), StructType([*keyed.schema.fields[:3], *lists])), "anchors")
+    texts = written(
+        found.groupBy(F.col("ka").alias("ta"), F.col("kb").alias("tb")).agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")),
+        "distinct-texts",
+    )
     each = found.select("ka", "kb", F.explode(F.arrays_zip("at", "seed", "whole")).alias("x")).select("ka", "kb", "x.*")
     shared = written(
         each.groupBy(F.col("seed").alias("core")).agg(F.count(F.lit(1)).alias("n"), (F.min("whole") != F.max("whole")).alias("mixed"))
@@ -241,7 +247,10 @@ def repeated_spans(docs: DataFrame, length: int, text: str = "text", crowd: int
     wanted = kinds.groupBy(F.col("at.ka").alias("wa"), F.col("at.kb").alias("wb")).agg(
         F.collect_list(F.struct("seed", "whole", F.col("at.at").alias("at"))).alias("wanted")
     )
-    with_text = keyed.join(wanted, (F.col("ka") == F.col("wa")) & (F.col("kb") == F.col("wb"))).select("content", "wanted")
+    # Only the first copy of a text is cut; its id in the join key deals the others to all tasks.
+    wanted = wanted.join(texts, (F.col("wa") == F.col("ta")) & (F.col("wb") == F.col("tb"))).select("wa", "wb", "first", "wanted")
+    first_copy = (F.col("ka") == F.col("wa")) & (F.col("kb") == F.col("wb")) & F.col("id").eqNullSafe(F.col("first"))
+    with_text = keyed.join(wanted, first_copy).select("content", "wanted")
     cut = written(with_text.mapInArrow(_surroundings(length), "seed long, whole long, left binary, right binary"), "cut-surroundings")
     usual = cut.join(many, F.col("seed") == F.col("core"), "left_anti")
     crowded = cut.join(many, F.col("seed") == F.col("core"), "left_semi")
@@ -255,7 +264,9 @@ def repeated_spans(docs: DataFrame, length: int, text: str = "text", crowd: int
     mixed = candidates.where("mixed").join(answers, (F.col("seed") == F.col("core")) & (F.col("whole") == F.col("around")))
     equal = candidates.where("not mixed").select("ka", "kb", "at", F.lit(0).alias("low"), F.lit(side).alias("high"))
     every = mixed.select("ka", "kb", "at", "low", "high").unionByName(equal).distinct()
-    return every.groupBy("ka", "kb").agg(F.collect_list(F.struct("at", "low", "high")).alias("spans"))
+    spans = every.groupBy("ka", "kb").agg(F.collect_list(F.struct("at", "low", "high")).alias("spans"))
+    known = texts.join(spans, (F.col("ka") == F.col("ta")) & (F.col("kb") == F.col("tb")), "left")
+    return known.where("copies > 1 or spans is not null").select(F.col("ta").alias("ka"), F.col("tb").alias("kb"), "copies", "spans")
 
 
 def cut_spans(data: bytes, spans: list[dict], length: int) -> tuple[int, int, bytes]:
@@ -278,9 +289,9 @@ def without_repeats(docs: DataFrame, length: int = 200, id: str = "doc_id", text
     judged on the input.  ``kept`` holds the remaining bytes.  Rows that repeat a
     text are copies of each other.
     """
-    spans = written(repeated_spans(docs, length, text, crowd), "repeated-spans").withColumnsRenamed({"ka": "sa", "kb": "sb"})
+    spans = written(repeated_spans(docs, length, id, text, crowd), "repeated-spans").withColumnsRenamed({"ka": "sa", "kb": "sb"})
     keyed = _keyed(docs.select(F.col(id), F.col(text)), text).select(id, "ka", "kb", "content")
-    joined = keyed.join(spans, (F.col("ka") == F.col("sa")) & (F.col("kb") == F.col("sb")), "left").select(id, "content", "spans")
+    joined = evenly_joined(keyed, spans, {"ka": "sa", "kb": "sb"}, "copies", id, "left").select(id, "content", "spans")
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
