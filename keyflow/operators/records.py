@@ -9,6 +9,8 @@ case, spaces and Unicode are significant.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -162,6 +164,27 @@ def split_usable_events(
     return usable, quarantined
 
 
+def _plain_key(key: Column) -> Column:
+    """A key without white space at its ends, with the letters a-z in upper case."""
+    return F.translate(F.btrim(key, F.lit(" \t\r\n")), ascii_lowercase, ascii_uppercase)
+
+
+def repair_keys(quarantined: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Quarantined messages whose unknown key is a dictionary key but for case and outer white space.
+
+    Adds ``raw_key`` (as sent), ``neigh_key`` (the dictionary's) and ``price``.  A key
+    that fits several dictionary keys is not repaired, as either could be meant.
+    """
+    known = (
+        dictionary.groupBy(_plain_key(F.col("neigh_key")).alias("_plain"))
+        .agg(F.min("neigh_key").alias("_meant"), F.max("neigh_key").alias("_last"))
+        .where("_meant = _last")
+    )
+    unknown = with_event_fields(quarantined.where("reason = 'unknown_key'")).withColumnRenamed("neigh_key", "raw_key")
+    joined = unknown.join(known, _plain_key(F.col("raw_key")) == F.col("_plain"))
+    return joined.withColumnRenamed("_meant", "neigh_key").drop("_plain", "_last")
+
+
 def duplicate_lines(lines: DataFrame) -> DataFrame:
     """Lines whose exact text occurs more than once, with where they occur.
 

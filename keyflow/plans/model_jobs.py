@@ -6,6 +6,7 @@ from math import sqrt
 from multiprocessing.pool import ThreadPool
 
 from pyspark import StorageLevel, inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,7 +17,7 @@ from keyflow.plans.jobs import SCORE_COLUMNS, encoded_listings, load_model, save
 from keyflow.plans.listing_jobs import utc_day
 from keyflow.plans.tables import read_dictionary_table
 from keyflow.plans.versions import current_version
-from keyflow.plans.workspace import written
+from keyflow.plans.workspace import is_missing_path, written
 from keyflow.sources.feed import read_feed, read_feed_stream
 from keyflow.sources.lines import read_listing_lines
 from keyflow.streaming.accumulated import accumulated, start_accumulating
@@ -166,6 +167,46 @@ def new_keys_retrain_job(
     return report.select("neigh_key", "code", zero("n_train"), zero("n_messages"), "mean_prediction")
 
 
+MESSAGE = ["topic", "msg_partition", "msg_offset"]
+REPAIR_SCHEMA = "topic STRING, msg_partition INT, msg_offset BIGINT, raw_key STRING, neigh_key STRING, price DOUBLE, prediction DOUBLE"
+
+
+def read_repairs(spark: SparkSession, repairs_path: str) -> DataFrame:
+    """The messages repaired so far; none if the path does not exist yet."""
+    try:
+        return spark.read.schema(REPAIR_SCHEMA).parquet(repairs_path)
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
+        return spark.createDataFrame([], REPAIR_SCHEMA)
+
+
+def quarantine_repair_job(
+    spark: SparkSession, model_path: str, dictionary_path: str, quarantine_path: str, repairs_path: str
+) -> DataFrame:
+    """Score the quarantined messages whose key misses the dictionary only by case or outer white space.
+
+    Predictions are appended to ``repairs_path``; :func:`all_predictions` reads them
+    together with the scorer's sink, which only its stream may write.  Messages repaired
+    by an earlier run are left out, so a re-run adds nothing twice.  Returns all repairs.
+    """
+    repaired = records.repair_keys(spark.read.parquet(quarantine_path), read_dictionary_table(spark, dictionary_path))
+    fresh = repaired.join(read_repairs(spark, repairs_path), MESSAGE, "left_anti")
+    scored = regression.forest_score(load_model(spark, model_path), fresh)
+    scored.select(*MESSAGE, "raw_key", "neigh_key", "price", "prediction").write.mode("append").parquet(repairs_path)
+    return read_repairs(spark, repairs_path)
+
+
+def still_quarantined(spark: SparkSession, quarantine_path: str, repairs_path: str) -> DataFrame:
+    """Quarantined messages that no repair has scored."""
+    return spark.read.parquet(quarantine_path).join(read_repairs(spark, repairs_path), MESSAGE, "left_anti")
+
+
+def all_predictions(spark: SparkSession, sink_path: str, repairs_path: str) -> DataFrame:
+    """Predictions of the streaming scorer and of repaired messages."""
+    return spark.read.parquet(sink_path).select(*SCORE_COLUMNS).unionByName(read_repairs(spark, repairs_path).select(*SCORE_COLUMNS))
+
+
 def _daily_errors(rows: DataFrame) -> DataFrame:
     return rows.groupBy("day").agg(*[F.sum(c).alias(c) for c in ("n", "actual", "prediction", "squared")])
 

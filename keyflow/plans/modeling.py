@@ -156,3 +156,11 @@ def unseen_neighbourhood_job(spark: SparkSession, folder: str) -> DataFrame:
     """Known and predicted income index of each neighbourhood, predicted without any of its rows."""
     out = f"{new_workspace(spark, 'unseen')}/metrics"
     return model_jobs.unseen_neighbourhood_job(spark, tables.lines_path(folder), tables.dictionary_path(folder), out)
+
+
+def quarantine_repair_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined messages whose key could be repaired, with their predictions."""
+    work = new_workspace(spark, "repair")
+    dictionary = tables.dictionary_path(folder)
+    jobs.quarantine_job(spark, tables.feed_path(folder), dictionary, f"{work}/quarantine")
+    return model_jobs.quarantine_repair_job(spark, _trained_model(spark, folder), dictionary, f"{work}/quarantine", f"{work}/repairs")

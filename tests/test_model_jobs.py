@@ -170,3 +170,37 @@ def test_unseen_neighbourhoods_are_predicted_from_other_folds(spark, scratch):
 
 def test_fold_of_a_key(spark):
     assert spark.range(1).select(regression.split_bucket(F.lit("Q1"), "fold", 5)).first()[0] == 1
+
+
+def test_keys_are_repaired_only_when_one_key_can_be_meant(spark, trained, smoke_folder, scratch):
+    known = [r.neigh_key for r in tables.read_dictionary_table(spark, tables.dictionary_path(smoke_folder)).sort("code").limit(2).collect()]
+    first, second = known
+    dictionary = f"{scratch}/dictionary"
+    spark.createDataFrame([(first, 0), ("twin", 1), ("TWIN", 2), (second, 3)], "neigh_key string, code int").write.parquet(dictionary)
+    # Misspelt keys made up for the test.
+    keys = [f" {first} ", first.lower() + "\t", f"x{first}", "Twin", "", first[:1] + " " + first[1:], second.lower() + " "]
+    rows = [("t", 0, i, f"now,{k},10.5", "unknown_key") for i, k in enumerate(keys)]
+    rows += [rows[0], ("t", 0, 50, None, "null_value"), ("t", 0, 51, f"now, {first},many", "bad_price")]
+    quarantine, repairs = f"{scratch}/quarantine", f"{scratch}/repairs"
+    spark.createDataFrame(rows, "topic string, msg_partition int, msg_offset long, msg_value string, reason string").write.parquet(quarantine)
+    for _ in range(2):
+        found = model_jobs.quarantine_repair_job(spark, trained[0], dictionary, quarantine, repairs).collect()
+        want = [(0, keys[0], first), (0, keys[0], first), (1, keys[1], first), (6, keys[6], second)]
+        assert sorted((r.msg_offset, r.raw_key, r.neigh_key) for r in found) == want
+    assert len({r.prediction for r in found if r.neigh_key == first}) == 1
+    left = model_jobs.still_quarantined(spark, quarantine, repairs).collect()
+    assert sorted(r.msg_offset for r in left) == [2, 3, 4, 5, 50, 51]
+
+
+def test_repairs_are_read_beside_the_scorers_sink(spark, trained, smoke_folder, scratch):
+    dictionary, feed = tables.dictionary_path(smoke_folder), tables.feed_path(smoke_folder)
+    sink, quarantine, repairs = f"{scratch}/sink", f"{scratch}/quarantine", f"{scratch}/repairs"
+    run_until_idle(jobs.prediction_job(spark, trained[0], tables.feed_stream_path(smoke_folder), sink, f"{scratch}/checkpoint"))
+    jobs.quarantine_job(spark, feed, dictionary, quarantine)
+    repaired = model_jobs.quarantine_repair_job(spark, trained[0], dictionary, quarantine, repairs)
+    streamed = spark.read.parquet(sink)
+    place = ["topic", "msg_partition", "msg_offset"]
+    assert repaired.join(streamed, place, "left_semi").count() == 0
+    assert model_jobs.all_predictions(spark, sink, repairs).count() == streamed.count() + repaired.count()
+    same = repaired.join(streamed.withColumnRenamed("prediction", "there").drop(*place), ["neigh_key", "price"])
+    assert same.where("prediction != there").count() == 0
