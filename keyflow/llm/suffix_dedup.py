@@ -5,11 +5,11 @@ first short substrings, at the same place.  These places are anchors: about one
 byte in fifty, chosen by content alone.  Only anchors whose following bytes occur
 twice can lie in a repeated string, so all others are dropped early.
 
-Anchors with equal surroundings are repeats of one another.  Where copies
-differ nearby (at edits and at the ends of passages) the surroundings of all
-anchors that share their core meet in one task; their suffix array brings equal
-strings side by side, and comparing neighbours byte by byte tells exactly which
-ones repeat.
+A suffix array of the surroundings brings equal strings side by side, and
+comparing neighbours tells exactly which ones repeat.  However many anchors have
+equal surroundings, two of them are compared and the rest take their answer.
+Where copies differ nearby (at edits and at the ends of passages) one of each kind
+of surroundings meets all others that share its core.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ GRAM = 16
 #: Bytes that UTF-8 never uses: one stands for the shared core, one ends a string.
 CORE, END = b"\xfe", b"\xff"
 ANSWER = "seed long, whole long, low int, high int"
+#: Surroundings that should be equal are compared in letters of so many bytes, and so many at a time.
+LETTER, TOGETHER = 25, 2000
 
 
 def _signed(digest: int) -> int:
@@ -107,6 +109,8 @@ def _surroundings(length: int):
                 columns = {
                     "seed": pa.array([w["seed"] for w in wanted], pa.int64()),
                     "whole": pa.array([w["whole"] for w in wanted], pa.int64()),
+                    "differs": pa.array([w["differs"] for w in wanted], pa.bool_()),
+                    "copies": pa.array([w["copies"] for w in wanted], pa.int32()),
                     "left": pa.array([data[max(0, w["at"] - side) : w["at"]] for w in wanted], pa.binary()),
                     "right": pa.array([data[w["at"] + core : w["at"] + length] for w in wanted], pa.binary()),
                 }
@@ -178,6 +182,55 @@ def repeated_offsets(members: list[tuple[bytes, bytes]], side: int) -> list[tupl
     return found
 
 
+def equal_surroundings(members: list[tuple[int, bytes, bytes]]) -> list[bool]:
+    """For each (core, bytes before it, bytes after it): whether another member equals it.
+
+    Bytes are grouped into letters from the core outwards, so those of equal members line up.
+    """
+    letters, starts, ends = [], {}, []
+    for i, (seed, left, right) in enumerate(members):
+        starts[len(letters)] = i
+        letters += [left[max(0, end - LETTER) : end] for end in range(len(left), 0, -LETTER)][::-1]
+        letters.append(CORE + seed.to_bytes(8, "big", signed=True))
+        letters += [right[at : at + LETTER] for at in range(0, len(right), LETTER)]
+        letters.append(END)
+        ends.append(len(letters))
+    found, last, string = [False] * len(members), None, None
+    for at in suffix_array(letters):
+        if (i := starts.get(at)) is not None:
+            before, string = string, letters[at : ends[i]]
+            if string == before:
+                found[i] = found[last] = True
+            last = i
+    return found
+
+
+def _confirmed(side: int):
+    """Answer surroundings that occur twice; rows with the same digests follow each other."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys: list[tuple[int, int]] = []
+        members: list[tuple[int, bytes, bytes]] = []
+
+        def finish() -> pa.RecordBatch:
+            same = sorted({key for key, found in zip(keys, equal_surroundings(members)) if found})
+            keys.clear()
+            members.clear()
+            columns = [pa.array([k[0] for k in same], pa.int64()), pa.array([k[1] for k in same], pa.int64())]
+            columns += [pa.array([n] * len(same), pa.int32()) for n in (0, side)]
+            return pa.RecordBatch.from_arrays(columns, names=["seed", "whole", "low", "high"])
+
+        for batch in batches:
+            for seed, whole, left, right, copies in zip(*(batch[c].to_pylist() for c in ("seed", "whole", "left", "right", "copies"))):
+                if len(keys) >= TOGETHER and keys[-1] != (seed, whole):
+                    yield finish()
+                keys += [(seed, whole)] * copies
+                members += [(seed, left, right)] * copies
+        yield finish()
+
+    return run
+
+
 def _compared(side: int):
     """Answer each run of rows with one seed from the suffix array of its surroundings."""
 
@@ -240,30 +293,41 @@ def repeated_spans(docs: DataFrame, length: int, id: str = "doc_id", text: str =
         "shared-cores",
     )
     candidates = written(each.join(shared, F.col("seed") == F.col("core")).drop("core"), "repeat-candidates")
+    place = F.struct("ka", "kb", "at")
     kinds = written(
-        candidates.where("mixed").groupBy("seed", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("ka", "kb", "at")).alias("at")), "surroundings"
+        candidates.groupBy("seed", "whole").agg(F.count(F.lit(1)).alias("n"), F.max("mixed").alias("mixed"), F.min(place).alias("first"), F.max(place).alias("last")),
+        "surroundings",
     )
-    many = written(kinds.groupBy(F.col("seed").alias("core")).agg(F.count(F.lit(1)).alias("kinds")).where(F.col("kinds") > crowd).select("core"), "crowded-cores")
-    wanted = kinds.groupBy(F.col("at.ka").alias("wa"), F.col("at.kb").alias("wb")).agg(
-        F.collect_list(F.struct("seed", "whole", F.col("at.at").alias("at"))).alias("wanted")
+    many = written(
+        kinds.where("mixed").groupBy(F.col("seed").alias("core")).agg(F.count(F.lit(1)).alias("kinds")).where(F.col("kinds") > crowd).select("core"), "crowded-cores"
+    )
+    # Two places stand for all with equal surroundings; where only rows with equal texts have them, one place stands for two.
+    places = kinds.select("seed", "whole", "mixed", "n", "first", F.explode(F.array_distinct(F.array("first", "last"))).alias("x"), (F.col("first") == F.col("last")).alias("one"))
+    copies = F.when(F.col("n") == 1, 0).when(F.col("one"), 2).otherwise(1)
+    wanted = places.groupBy(F.col("x.ka").alias("wa"), F.col("x.kb").alias("wb")).agg(
+        F.collect_list(
+            F.struct("seed", "whole", F.col("x.at").alias("at"), (F.col("mixed") & (F.col("x") == F.col("first"))).alias("differs"), copies.alias("copies"))
+        ).alias("wanted")
     )
     # Only the first copy of a text is cut; its id in the join key deals the others to all tasks.
     wanted = wanted.join(texts, (F.col("wa") == F.col("ta")) & (F.col("wb") == F.col("tb"))).select("wa", "wb", "first", "wanted")
     first_copy = (F.col("ka") == F.col("wa")) & (F.col("kb") == F.col("wb")) & F.col("id").eqNullSafe(F.col("first"))
     with_text = keyed.join(wanted, first_copy).select("content", "wanted")
-    cut = written(with_text.mapInArrow(_surroundings(length), "seed long, whole long, left binary, right binary"), "cut-surroundings")
-    usual = cut.join(many, F.col("seed") == F.col("core"), "left_anti")
-    crowded = cut.join(many, F.col("seed") == F.col("core"), "left_semi")
+    cut = written(
+        with_text.mapInArrow(_surroundings(length), "seed long, whole long, differs boolean, copies int, left binary, right binary"), "cut-surroundings"
+    )
+    differing = cut.where("differs").select("seed", "whole", "left", "right")
+    usual = differing.join(many, F.col("seed") == F.col("core"), "left_anti")
+    crowded = differing.join(many, F.col("seed") == F.col("core"), "left_semi")
     together = usual.repartition(partitions(docs.sparkSession), "seed").sortWithinPartitions("seed")
-    answers = together.mapInArrow(_compared(side), ANSWER).unionByName(_crowded_answers(crowded, side))
-    copies = kinds.where("n > 1").select("seed", "whole", F.lit(0).alias("low"), F.lit(side).alias("high"))
+    pairs = cut.where("copies > 0").drop("differs").repartition(partitions(docs.sparkSession), "seed", "whole").sortWithinPartitions("seed", "whole")
+    answers = together.mapInArrow(_compared(side), ANSWER).unionByName(_crowded_answers(crowded, side)).unionByName(pairs.mapInArrow(_confirmed(side), ANSWER))
     answers = written(
-        answers.unionByName(copies).groupBy(F.col("seed").alias("core"), F.col("whole").alias("around")).agg(F.min("low").alias("low"), F.max("high").alias("high")),
+        answers.groupBy(F.col("seed").alias("core"), F.col("whole").alias("around")).agg(F.min("low").alias("low"), F.max("high").alias("high")),
         "repeat-answers",
     )
-    mixed = candidates.where("mixed").join(answers, (F.col("seed") == F.col("core")) & (F.col("whole") == F.col("around")))
-    equal = candidates.where("not mixed").select("ka", "kb", "at", F.lit(0).alias("low"), F.lit(side).alias("high"))
-    every = mixed.select("ka", "kb", "at", "low", "high").unionByName(equal).distinct()
+    answered = candidates.join(answers, (F.col("seed") == F.col("core")) & (F.col("whole") == F.col("around")))
+    every = answered.select("ka", "kb", "at", "low", "high").distinct()
     spans = every.groupBy("ka", "kb").agg(F.collect_list(F.struct("at", "low", "high")).alias("spans"))
     known = texts.join(spans, (F.col("ka") == F.col("ta")) & (F.col("kb") == F.col("tb")), "left")
     return known.where("copies > 1 or spans is not null").select(F.col("ta").alias("ka"), F.col("tb").alias("kb"), "copies", "spans")

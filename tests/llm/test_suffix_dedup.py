@@ -29,6 +29,18 @@ def test_offsets_equal_comparing_every_string(pairs):
     assert suffix_dedup.repeated_offsets(members, side) == want
 
 
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.tuples(st.integers(-1, 1), st.text("ab", max_size=60), st.text("ab", max_size=60)), max_size=6), st.data())
+def test_equal_surroundings_are_found(members, data):
+    members = [(seed, a.encode(), b.encode()) for seed, a, b in members]
+    members += data.draw(st.lists(st.sampled_from(members), max_size=3)) if members else []
+    assert suffix_dedup.equal_surroundings(members) == [members.count(m) > 1 for m in members]
+
+
+def no_order(letters):
+    return []
+
+
 def plain_rows(texts, length):
     datas = [(t or "").encode() for t in texts]
     seen = Counter(d[i : i + length] for d in datas for i in range(len(d) - length + 1))
@@ -66,5 +78,12 @@ def test_equals_brute_force(spark, length, crowd):
     assert got == plain_rows(texts, length)
 
 
+def test_suffix_array_decides_every_repeat(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "suffix_array", no_order)
+    texts = made_up_texts(40)
+    found = suffix_dedup.without_repeats(spark.createDataFrame([(i, t, "clash", 0) for i, t in enumerate(texts)], SCHEMA), length=40)
+    assert found.where("n_removed > 0").count() == 0
+
+
 def test_empty_table(spark):
     assert suffix_dedup.without_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
