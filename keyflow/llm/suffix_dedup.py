@@ -34,7 +34,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 GRAM = 16
 #: Bytes that UTF-8 never uses: one stands for the shared core, one ends a string.
 CORE, END = b"\xfe", b"\xff"
-ANSWER = "seed long, whole long, low int, high int"
+ANSWER = "seed long, whole long, low int, high int, places long"
 #: Surroundings that should be equal are compared in letters of so many bytes, and so many at a time.
 LETTER, TOGETHER = 25, 2000
 
@@ -111,6 +111,7 @@ def _surroundings(length: int):
                     "whole": pa.array([w["whole"] for w in wanted], pa.int64()),
                     "differs": pa.array([w["differs"] for w in wanted], pa.bool_()),
                     "copies": pa.array([w["copies"] for w in wanted], pa.int32()),
+                    "places": pa.array([w["places"] for w in wanted], pa.int64()),
                     "left": pa.array([data[max(0, w["at"] - side) : w["at"]] for w in wanted], pa.binary()),
                     "right": pa.array([data[w["at"] + core : w["at"] + length] for w in wanted], pa.binary()),
                 }
@@ -182,6 +183,11 @@ def repeated_offsets(members: list[tuple[bytes, bytes]], side: int) -> list[tupl
     return found
 
 
+def _answers(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = {"seed": pa.int64(), "whole": pa.int64(), "low": pa.int32(), "high": pa.int32(), "places": pa.int64()}
+    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds.values())], names=list(kinds))
+
+
 def equal_surroundings(members: list[tuple[int, bytes, bytes]]) -> list[bool]:
     """For each (core, bytes before it, bytes after it): whether another member equals it.
 
@@ -209,23 +215,21 @@ def _confirmed(side: int):
     """Answer surroundings that occur twice; rows with the same digests follow each other."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys: list[tuple[int, int]] = []
+        keys: list[tuple[int, int, int]] = []
         members: list[tuple[int, bytes, bytes]] = []
 
         def finish() -> pa.RecordBatch:
             same = sorted({key for key, found in zip(keys, equal_surroundings(members)) if found})
             keys.clear()
             members.clear()
-            columns = [pa.array([k[0] for k in same], pa.int64()), pa.array([k[1] for k in same], pa.int64())]
-            columns += [pa.array([n] * len(same), pa.int32()) for n in (0, side)]
-            return pa.RecordBatch.from_arrays(columns, names=["seed", "whole", "low", "high"])
+            return _answers([(seed, whole, 0, side, places) for seed, whole, places in same])
 
         for batch in batches:
-            for seed, whole, left, right, copies in zip(*(batch[c].to_pylist() for c in ("seed", "whole", "left", "right", "copies"))):
-                if len(keys) >= TOGETHER and keys[-1] != (seed, whole):
+            for *key, copies, left, right in zip(*(batch[c].to_pylist() for c in ("seed", "whole", "places", "copies", "left", "right"))):
+                if len(keys) >= TOGETHER and keys[-1] != tuple(key):
                     yield finish()
-                keys += [(seed, whole)] * copies
-                members += [(seed, left, right)] * copies
+                keys += [tuple(key)] * copies
+                members += [(key[0], left, right)] * copies
         yield finish()
 
     return run
@@ -241,11 +245,7 @@ def _compared(side: int):
         def finish() -> None:
             for whole, found in zip(held, repeated_offsets(list(held.values()), side) if len(held) > 1 else ()):
                 if found:
-                    out.append((current, whole, *found))
-
-        def batch_of(rows: list[tuple]) -> pa.RecordBatch:
-            kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
-            return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names=["seed", "whole", "low", "high"])
+                    out.append((current, whole, *found, 1))
 
         for batch in batches:
             for seed, whole, left, right in zip(*(batch[c].to_pylist() for c in ("seed", "whole", "left", "right"))):
@@ -253,10 +253,10 @@ def _compared(side: int):
                     finish()
                     current, held = seed, {}
                 held[whole] = (left, right)
-            yield batch_of(out)
+            yield _answers(out)
             out.clear()
         finish()
-        yield batch_of(out)
+        yield _answers(out)
 
     return run
 
@@ -269,7 +269,7 @@ def _crowded_answers(rows: DataFrame, side: int) -> DataFrame:
     string = F.concat(F.expr("substring(`left`, length(`left`) - n + 1, n)"), F.lit(CORE), F.expr(f"substring(`right`, 1, {side} - n)"))
     each = written(each.select("seed", "whole", "n", F.xxhash64(string).alias("a"), F.xxhash64(F.lit(1), string).alias("b")).distinct(), "crowded-strings")
     same = written(each.groupBy("seed", "n", "a", "b").count().where("count > 1").drop("count"), "crowded-repeats")
-    return each.join(same, ["seed", "n", "a", "b"]).groupBy("seed", "whole").agg(F.min("n").cast("int").alias("low"), F.max("n").cast("int").alias("high"))
+    return each.join(same, ["seed", "n", "a", "b"]).groupBy("seed", "whole").agg(F.min("n").cast("int").alias("low"), F.max("n").cast("int").alias("high"), F.lit(1).cast("long").alias("places"))
 
 
 def repeated_spans(docs: DataFrame, length: int, id: str = "doc_id", text: str = "text", crowd: int = 20_000) -> DataFrame:
@@ -306,7 +306,7 @@ def repeated_spans(docs: DataFrame, length: int, id: str = "doc_id", text: str =
     copies = F.when(F.col("n") == 1, 0).when(F.col("one"), 2).otherwise(1)
     wanted = places.groupBy(F.col("x.ka").alias("wa"), F.col("x.kb").alias("wb")).agg(
         F.collect_list(
-            F.struct("seed", "whole", F.col("x.at").alias("at"), (F.col("mixed") & (F.col("x") == F.col("first"))).alias("differs"), copies.alias("copies"))
+            F.struct("seed", "whole", F.col("x.at").alias("at"), (F.col("mixed") & (F.col("x") == F.col("first"))).alias("differs"), copies.alias("copies"), F.col("n").alias("places"))
         ).alias("wanted")
     )
     # Only the first copy of a text is cut; its id in the join key deals the others to all tasks.
@@ -314,7 +314,7 @@ def repeated_spans(docs: DataFrame, length: int, id: str = "doc_id", text: str =
     first_copy = (F.col("ka") == F.col("wa")) & (F.col("kb") == F.col("wb")) & F.col("id").eqNullSafe(F.col("first"))
     with_text = keyed.join(wanted, first_copy).select("content", "wanted")
     cut = written(
-        with_text.mapInArrow(_surroundings(length), "seed long, whole long, differs boolean, copies int, left binary, right binary"), "cut-surroundings"
+        with_text.mapInArrow(_surroundings(length), "seed long, whole long, differs boolean, copies int, places long, left binary, right binary"), "cut-surroundings"
     )
     differing = cut.where("differs").select("seed", "whole", "left", "right")
     usual = differing.join(many, F.col("seed") == F.col("core"), "left_anti")
@@ -323,11 +323,12 @@ def repeated_spans(docs: DataFrame, length: int, id: str = "doc_id", text: str =
     pairs = cut.where("copies > 0").drop("differs").repartition(partitions(docs.sparkSession), "seed", "whole").sortWithinPartitions("seed", "whole")
     answers = together.mapInArrow(_compared(side), ANSWER).unionByName(_crowded_answers(crowded, side)).unionByName(pairs.mapInArrow(_confirmed(side), ANSWER))
     answers = written(
-        answers.groupBy(F.col("seed").alias("core"), F.col("whole").alias("around")).agg(F.min("low").alias("low"), F.max("high").alias("high")),
+        answers.groupBy(F.col("seed").alias("core"), F.col("whole").alias("around"))
+        .agg(F.min("low").alias("low"), F.max("high").alias("high"), F.max("places").alias("places")),
         "repeat-answers",
     )
-    answered = candidates.join(answers, (F.col("seed") == F.col("core")) & (F.col("whole") == F.col("around")))
-    every = answered.select("ka", "kb", "at", "low", "high").distinct()
+    once = candidates.select("ka", "kb", "at", "seed", "whole").distinct()
+    every = evenly_joined(once, answers, {"seed": "core", "whole": "around"}, "places", "kb").select("ka", "kb", "at", "low", "high")
     spans = every.groupBy("ka", "kb").agg(F.collect_list(F.struct("at", "low", "high")).alias("spans"))
     known = texts.join(spans, (F.col("ka") == F.col("ta")) & (F.col("kb") == F.col("tb")), "left")
     return known.where("copies > 1 or spans is not null").select(F.col("ta").alias("ka"), F.col("tb").alias("kb"), "copies", "spans")
