@@ -36,7 +36,7 @@ GRAM = 16
 CORE, END = b"\xfe", b"\xff"
 ANSWER = "seed long, whole long, low int, high int, places long"
 #: Surroundings that should be equal are compared in letters of so many bytes, and so many at a time.
-LETTER, TOGETHER = 25, 2000
+LETTER, TOGETHER = 50, 2000
 
 
 def _signed(digest: int) -> int:
