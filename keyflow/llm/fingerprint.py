@@ -18,6 +18,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,18 +53,25 @@ def _blocks(parts: list[str], words: int, known: WordHashes) -> Iterator[str]:
 def paragraphs(text: str, words: int = 16, known: WordHashes | None = None) -> np.ndarray:
     """Digests of the text's lines, those of more than ``words`` words in blocks.
 
-    The nth copy of a block has a digest of its own, so repeats count.  ``known``
+    The nth copy of a block has a digest of its own, so repeats count.  No digest
+    comes twice, as a table could never give back one that cancels itself.  ``known``
     remembers the hashes of words from one text to the next.
     """
     known = WordHashes() if known is None else known
     seen: Counter[str] = Counter()
-    out = []
+    first, copy = [], []
     for line in text.split("\n"):
         parts = line.split(" ")
         for block in [line] if len(parts) <= words else _blocks(parts, words, known):
-            out.append(xxh3_64_intdigest(block.encode("utf-8", "replace"), seen[block]))
+            first.append(xxh3_64_intdigest(block.encode("utf-8", "replace")))
+            copy.append(seen[block])
             seen[block] += 1
-    return np.array(out, np.uint64)
+    # The copy's number is no seed of the hash: seeds that differ by little make short blocks clash.
+    digests = np.array(first, np.uint64)
+    if len(seen) < len(first):
+        nth = np.array(copy, np.uint64)
+        digests = np.where(nth > 0, _mixed(digests ^ _mixed(nth, HASHES + 1), HASHES + 2), digests)
+    return np.unique(digests)
 
 
 def _mixed(keys: np.ndarray, seed: int) -> np.ndarray:
@@ -209,6 +217,17 @@ def likeness(a: list[str], b: list[str]) -> np.ndarray:
     return (total - apart) / (total + apart)
 
 
+def slices(batch: pa.RecordBatch, text: str, rows: int = 1000, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into slices of at most ``rows`` rows and ``size`` bytes of text; a longer text is alone."""
+    ends = np.cumsum(pc.binary_length(batch[text]).to_numpy(zero_copy_only=False), dtype=np.int64)
+    at = 0
+    while at < len(batch):
+        full = np.searchsorted(ends, (ends[at - 1] if at else 0) + size, side="right")
+        to = min(at + rows, max(at + 1, int(full)))
+        yield batch.slice(at, to - at)
+        at = to
+
+
 def edited(text: str, other: str) -> str:
     """The text with its last half replaced by as much of the start of ``other``."""
     half = len(text) // 2
@@ -245,16 +264,15 @@ def compare_with_edits(docs: DataFrame, id: str = "doc_id", text: str = "text")
         known = WordHashes()
         ids, texts, guests = [], [], []
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
+            for part in slices(batch, "content"):
                 ids += part["id"].to_pylist()
                 texts += part["content"].to_pylist()
                 guests += part["guest"].to_pylist()
                 own = sum(not g for g in guests[:-1])
                 if own:
                     yield answer(ids[:own], texts[: own + 1], known)
-                keep = own if not guests[own] else max(own, 0)
-                ids, texts, guests = ids[keep:], texts[keep:], guests[keep:]
+                # What is left is one row that waits for the next, or guests, of which the first is enough.
+                ids, texts, guests = ids[own : own + 1], texts[own : own + 1], guests[own : own + 1]
 
     def answer(ids: list, texts: list[str], known: WordHashes) -> pa.RecordBatch:
         prints = sketches([paragraphs(t, known=known) for t in texts])

@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from keyflow.llm import fingerprint
 
@@ -53,6 +54,22 @@ def test_a_word_added_early_in_a_long_line_changes_little():
         assert plain_likeness(" ".join(line), " ".join([*line[:3], "new", *line[3:]])) > 0.9
 
 
+def test_repeated_short_lines_have_digests_of_their_own():
+    texts = ["\n".join(f"{i % a}.{i % b}" for i in range(300)) for a, b in ((7, 5), (3, 8))]
+    sets = [fingerprint.paragraphs(t) for t in texts]
+    assert [len(set(s.tolist())) for s in sets] == [300, 300]
+    lines = [Counter(t.split("\n")) for t in texts]
+    expected = (lines[0] & lines[1]).total() / (lines[0] | lines[1]).total()
+    a, b = fingerprint.sketches(sets)
+    assert np.allclose(fingerprint.likeness([a, a], [b, a]), [expected, 1])
+
+
+def test_long_texts_are_compared_a_few_at_a_time():
+    texts = ["a" * n for n in (3, 3, 3, 3, 50, 0, 9, 9, 9)]
+    found = [s["t"].to_pylist() for s in fingerprint.slices(pa.record_batch({"t": texts}), "t", rows=3, size=20)]
+    assert found == [texts[:3], texts[3:4], texts[4:5], texts[5:8], texts[8:]]
+
+
 def test_single_row_and_empty_table(spark):
     one = fingerprint.compare_with_edits(spark.createDataFrame([(None, "a b", 0, "")], SCHEMA)).collect()
     assert len(one) == 1 and one[0].near_next == 1.0
