@@ -102,12 +102,9 @@ def price_outlier_job(
     outside = F.col("neigh_key").isNotNull() & ((F.col("price") < F.col("low_price")) | (F.col("price") > F.col("high_price")))
 
     def deal(batch: DataFrame, batch_id: int) -> None:
-        kept = batch.persist()
-        try:
-            write_snapshot(kept.where("outside").select(*OUTLIERS), outlier_path, batch_id)
-            write_snapshot(kept.where("NOT outside").select(*FEED_SCHEMA.fieldNames()), passed_path, batch_id)
-        finally:
-            kept.unpersist()
+        # Not persisted: reading the messages again takes a fraction of the bytes that their unpacked copy has.
+        write_snapshot(batch.where("outside").select(*OUTLIERS), outlier_path, batch_id)
+        write_snapshot(batch.where("NOT outside").select(*FEED_SCHEMA.fieldNames()), passed_path, batch_id)
 
     marked = ranged.withColumn("outside", F.coalesce(outside, F.lit(False)))
     return marked.writeStream.option("checkpointLocation", checkpoint_path).trigger(processingTime=trigger).foreachBatch(deal).start()

@@ -134,3 +134,13 @@ def test_an_export_without_prices_sets_nothing_aside(spark, smoke_folder, scratc
     )
     run_until_idle(query)
     assert read_snapshots(spark, f"{scratch}/outliers").count() == 0
+
+
+def test_messages_are_not_unpacked_into_memory(spark, smoke_folder, scratch, monkeypatch):
+    kept = []
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda df, *level: kept.append(df) or df)
+    query = listing_jobs.price_outlier_job(
+        spark, tables.lines_path(smoke_folder), tables.feed_stream_path(smoke_folder), f"{scratch}/outliers", f"{scratch}/passed", f"{scratch}/c"
+    )
+    run_until_idle(query)
+    assert not kept and read_snapshots(spark, f"{scratch}/passed").count() > 0
