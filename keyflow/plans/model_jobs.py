@@ -24,6 +24,13 @@ from keyflow.streaming.accumulated import accumulated, start_accumulating
 from keyflow.streaming.sinks import DEFAULT_TRIGGER
 
 TUNING = "n_trees INT, max_depth INT, n_rows BIGINT, cv_rmse DOUBLE, chosen BOOLEAN, test_rmse DOUBLE"
+# Training rows for each core up to which a further forest may be fitted at the same time.
+ROWS_PER_CORE = 1_000_000
+
+
+def fits_at_once(rows: int, cores: int, most: int) -> int:
+    """How many forests to fit at the same time: several on few rows, which leave cores idle, one on many, which fill the memory."""
+    return max(1, min(most, cores * ROWS_PER_CORE // max(1, rows)))
 
 
 def forest_tuning_job(
@@ -41,7 +48,8 @@ def forest_tuning_job(
     A hash of the listing id gives the fold, so all lines of a listing share one.
     Each candidate's error is taken over all training rows, each predicted by a forest
     that has not seen its fold.  Test rows only measure the chosen forest.
-    Returns one row per candidate.
+    Forests remember the node of each row, so a row does not walk down from the root for each level.
+    Up to ``at_once`` are fitted at the same time.  Returns one row per candidate.
     """
     encoded, labels = encoded_listings(spark, lines_path, dictionary_path)
     split = regression.train_test_split(encoded).withColumn("fold", regression.split_bucket(F.col("listing_id"), "fold", folds))
@@ -54,17 +62,17 @@ def forest_tuning_job(
 
         def squared_error(task: tuple[int, int, int]) -> float:
             n_trees, depth, fold = task
-            model = regression.forest_train(train.where(F.col("fold") != fold), labels, numTrees=n_trees, maxDepth=depth)
+            model = regression.forest_train(train.where(F.col("fold") != fold), labels, numTrees=n_trees, maxDepth=depth, cacheNodeIds=True)
             scored = regression.forest_score(model, train.where(F.col("fold") == fold))
             return scored.agg(F.sum(F.pow(F.col("label") - F.col("prediction"), 2))).first()[0]
 
         tasks = [(t, d, f) for t in trees for d in depths for f in sizes]
-        with ThreadPool(at_once) as pool:
-            errors = pool.map(inheritable_thread_target(spark)(squared_error), tasks)
         n_rows = sum(sizes.values())
+        with ThreadPool(fits_at_once(n_rows, spark.sparkContext.defaultParallelism, at_once)) as pool:
+            errors = pool.map(inheritable_thread_target(spark)(squared_error), tasks)
         found = {c: sqrt(sum(e for t, e in zip(tasks, errors) if t[:2] == c) / n_rows) for c in dict.fromkeys(t[:2] for t in tasks)}
         best = min(found, key=lambda c: (found[c], c))
-        model = regression.forest_train(train, labels, numTrees=best[0], maxDepth=best[1])
+        model = regression.forest_train(train, labels, numTrees=best[0], maxDepth=best[1], cacheNodeIds=True)
         test_rmse = regression.regression_metrics(regression.forest_score(model, split.where("NOT is_train"))).first()["rmse"]
         save_model(spark, model, model_path, n_rows)
     finally:

@@ -43,6 +43,7 @@ def test_tuning_chooses_by_training_rows_only(spark, smoke_folder, scratch):
     assert [(r.n_trees, r.max_depth) for r in rows] == [(2, 1), (2, 3), (3, 1), (3, 3)]
     (chosen,) = [r for r in rows if r.chosen]
     assert chosen.cv_rmse == min(r.cv_rmse for r in rows) and [r.test_rmse is not None for r in rows] == [r.chosen for r in rows]
+    assert regression.forest_of(jobs.load_model(spark, scratch)).getCacheNodeIds()
     saved = regression.forest_summary(jobs.load_model(spark, scratch), chosen.n_rows)
     assert saved["n_trees"] == chosen.n_trees and saved["max_depth"] <= chosen.max_depth
 
@@ -56,6 +57,11 @@ def test_tuning_chooses_by_training_rows_only(spark, smoke_folder, scratch):
     assert isclose(rows[0].cv_rmse, sqrt(errors / train.count()), rel_tol=1e-6)
 
 
+def test_forests_on_many_rows_are_fitted_one_after_the_other():
+    found = [model_jobs.fits_at_once(rows, cores=12, most=4) for rows in (0, 1000, 3_000_000, 5_000_000, 12_000_000, 40_000_000)]
+    assert found == [4, 4, 4, 2, 1, 1]
+
+
 def test_only_a_better_model_replaces_the_one_in_service(spark, smoke_folder, scratch):
     paths = tables.lines_path(smoke_folder), tables.dictionary_path(smoke_folder)
     (only,) = model_jobs.model_promotion_job(spark, *paths, scratch).collect()
